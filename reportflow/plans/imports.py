@@ -92,20 +92,37 @@ class ImportRun:
         return materialize(j, f"{self.workspace}/loadable")
 
     # ---- rows --------------------------------------------------------------------
+    def _raw_rows(self, jobs: DataFrame | None = None) -> DataFrame:
+        """Text report rows of the loadable jobs, optionally only of ``jobs`` (an id column)."""
+        loadable = self.loadable
+        if jobs is not None:
+            loadable = loadable.join(jobs, "id", "left_semi")
+        files = job_report_files(self.inputs.events, self.spec).join(
+            loadable.select(F.col("id").alias(LINEAGE_COLUMN), "table_name", SEQ), LINEAGE_COLUMN
+        )
+        return scan_reports(self.inputs.lines, files, self.spec)
+
+    @cached_property
+    def raw_source(self) -> DataFrame:
+        """Report rows of every loadable job as text: file, line_no, cts_job_id, table_name, _seq, columns."""
+        return materialize(self._raw_rows(), f"{self.workspace}/raw_source")
+
+    def _conform(self, raw: DataFrame) -> DataFrame:
+        return conform_to_schema(raw, self.spec, keep=["file", "line_no", "table_name", SEQ]).withColumn(
+            UNIT_JOB, F.col(LINEAGE_COLUMN)
+        )
+
     @cached_property
     def source(self) -> DataFrame:
         """Typed report rows of every loadable job, with destination and order.
 
-        Columns: file, line_no, table_name, _seq, _unit_job and the schema columns.
+        Columns: file, line_no, table_name, _seq, schema columns and _unit_job.
         """
-        files = job_report_files(self.inputs.events, self.spec).join(
-            self.loadable.select(F.col("id").alias(LINEAGE_COLUMN), "table_name", SEQ), LINEAGE_COLUMN
-        )
-        rows = scan_reports(self.inputs.lines, files, self.spec)
-        typed = conform_to_schema(rows, self.spec, keep=["file", "line_no", "table_name", SEQ]).withColumn(
-            UNIT_JOB, F.col(LINEAGE_COLUMN)
-        )
-        return materialize(typed, f"{self.workspace}/source")
+        return materialize(self._conform(self.raw_source), f"{self.workspace}/source")
+
+    def source_for(self, jobs: DataFrame, label: str) -> DataFrame:
+        """Typed rows of only the given jobs (an ``id`` column), parsed afresh."""
+        return materialize(self._conform(self._raw_rows(jobs)), f"{self.workspace}/{label}/source")
 
     def target(self, empty: bool = False) -> DataFrame:
         """Starting tables: the current destination rows (or none when rebuilding)."""
@@ -162,24 +179,17 @@ class ImportRun:
 
     # ---- publishing --------------------------------------------------------------
     def publish(self, outcome: MergeOutcome, start: DataFrame | None = None, label: str = "tables") -> DataFrame:
-        """Write the run's tables and return all their rows read back.
+        """Write the run's tables as one new version and return all their rows read back.
 
-        Existing tables are registered from ``start`` (default: the current rows);
-        every table a loadable job targets is created when absent, and every
-        table an applied unit changed is written as a new version.
+        The tables are those of ``start`` (default: the current rows) and every
+        destination a loadable job targets, created empty when absent. The merge
+        result already holds the untouched rows, so one distributed write covers
+        every table and each table is repointed only after it succeeded.
         """
         store = TableStore(self.spark, f"{self.workspace}/{label}", self.spec.schema)
         start = self.target() if start is None else start
-        existing = [r[0] for r in start.select("table_name").distinct().collect()]
-        store.write(start, existing)
-        needed = [r[0] for r in self.loadable.select("table_name").distinct().collect()]
-        store.ensure(needed)
-        changed = [
-            r[0]
-            for r in outcome.units.where("applied").select("table_name").distinct().collect()
-        ]
-        if changed:
-            store.write(outcome.rows, changed)
+        names = start.select("table_name").union(self.loadable.select("table_name")).distinct()
+        store.write(outcome.rows, [r[0] for r in names.collect()])
         self.store = store
         return store.read()
 

@@ -1,10 +1,10 @@
 """Named jobs over a folder of input tables.
 
 Each function takes a SparkSession and the folder holding the input tables
-(``job_events``, ``report_lines``, ``genome_quality``, ``importers``,
-``digest_overrides`` as ``<name>.parquet``) and returns the job's result as a
+(``job_events``, ``report_lines``, ``genome_quality``, ``importers`` and
+``digest_overrides``, as ``<name>.parquet``) and returns the job's result as a
 DataFrame. Jobs that publish tables write them under a fresh folder in the
-cluster's shared checkpoint directory.
+cluster's shared checkpoint directory and return the rows read back.
 """
 
 from __future__ import annotations
@@ -12,18 +12,412 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportflow.operators import checks, profile
+from reportflow.operators.compare import diff_tables as _diff
+from reportflow.operators.jobs import resolve_target_table as _resolve
+from reportflow.operators.jobs import route_by_digest as _by_digest
+from reportflow.operators.lineage import conform_to_schema as _conform
+from reportflow.operators.lineage import stamp_lineage as _stamp
+from reportflow.operators.merge import last_job_per_key, merge_conflicts as _conflicts
+from reportflow.operators.merge import merge_on_completeness, merge_tables
+from reportflow.operators.sequence import SEQ, UNIT_JOB
 from reportflow.plans.imports import ImportRun, import_once_per_job
 from reportflow.plans.inputs import Inputs
-from reportflow.spec import QUALITY_SPEC, table_schema
+from reportflow.plans import outcomes
+from reportflow.sources.events import latest_delivery_per_job as _latest
+from reportflow.sources.reports import report_files, scan_reports
+from reportflow.sources.tables import TableStore
+from reportflow.spec import QUALITY_SPEC, ReportSpec, table_schema
 
 TABLE_COLUMNS = [f.name for f in table_schema(QUALITY_SPEC).fields]
+SCHEMA_COLUMNS = QUALITY_SPEC.columns
 
 
-def _run(spark: SparkSession, folder: str, label: str = "qualcheck") -> ImportRun:
-    return ImportRun(Inputs.load(spark, folder), QUALITY_SPEC)
+def _inputs(spark: SparkSession, folder: str) -> Inputs:
+    return Inputs.load(spark, folder)
 
 
+def _run(spark: SparkSession, folder: str, spec: ReportSpec = QUALITY_SPEC) -> ImportRun:
+    return ImportRun(_inputs(spark, folder), spec)
+
+
+def registry_spec(importers: DataFrame, name: str) -> ReportSpec:
+    """The report spec an importer declares in its registry metadata."""
+    rows = importers.where(F.col("name") == name).select("name", "image", "importer_meta").collect()
+    if len(rows) != 1:
+        raise ValueError(f"expected one registry entry named {name!r}, found {len(rows)}")
+    r = rows[0]
+    return ReportSpec.from_meta(r["name"], r["image"], dict(r["importer_meta"] or {}))
+
+
+# ---- events and routing ---------------------------------------------------------------
+def latest_delivery_per_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each job's last delivery, with its delivery count and first arrival."""
+    return _latest(_inputs(spark, folder).events).select(
+        "id", "delivery_id", "received_at", "namespace_prefix", "image", "image_digest",
+        "completion_time", "deliveries", "first_received",
+    )
+
+
+def delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How late and how often each job's completion event arrived."""
+    return profile.delivery_lag(_inputs(spark, folder).events)
+
+
+def route_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every job paired with the importer registered for its image."""
+    return _run(spark, folder).routes.select("id", "image", "status", "importer", "py_module")
+
+
+def route_by_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Routed jobs with per-digest metadata overrides applied."""
+    return _by_digest(_run(spark, folder).routes)
+
+
+def resolve_target_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each job's destination table from its prefix and importer metadata."""
+    return _resolve(_run(spark, folder).routes)
+
+
+def registry_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry specs and overrides that would misroute jobs or fail every import."""
+    i = _inputs(spark, folder)
+    return profile.registry_validation(i.importers, i.overrides, i.events)
+
+
+def check_required(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing or falsy job-event fields."""
+    return checks.check_event_fields(_inputs(spark, folder).events)
+
+
+def check_tz_aware(spark: SparkSession, folder: str) -> DataFrame:
+    """Completion times that are missing or carry no time zone."""
+    return checks.check_tz_aware(_inputs(spark, folder).events)
+
+
+# ---- manifests and reports ------------------------------------------------------------
+def select_job_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quality job's report files, and the jobs that have none."""
+    return _run(spark, folder).selected
+
+
+def manifest_path_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest entries a file reader could mishandle."""
+    r = _run(spark, folder)
+    return profile.manifest_path_issues(r.inputs.events, r.selected, r.inputs.lines)
+
+
+def scan_tsv_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quality report file named in any manifest, as one all-string table."""
+    i = _inputs(spark, folder)
+    files = report_files(i.events, QUALITY_SPEC.suffix)
+    return scan_reports(i.lines, files, QUALITY_SPEC)
+
+
+def scan_csv_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every taxon summary file named in any manifest, comma-separated with quoting."""
+    i = _inputs(spark, folder)
+    spec = registry_spec(i.importers, "taxcall")
+    files = report_files(i.events, spec.suffix)
+    return scan_reports(i.lines, files, spec)
+
+
+def stamp_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality report rows tagged with the job whose manifest lists their file."""
+    i = _inputs(spark, folder)
+    return _stamp(i.events, i.lines, QUALITY_SPEC)
+
+
+def require_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Selected report files lacking a schema column, one row per missing column."""
+    return _run(spark, folder).missing_columns
+
+
+def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Stamped report rows cast to the table types, bad values as NULL."""
+    i = _inputs(spark, folder)
+    return _conform(_stamp(i.events, i.lines, QUALITY_SPEC), QUALITY_SPEC)
+
+
+def header_mismatch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Report files whose header deviates from the standard column order."""
+    r = _run(spark, folder)
+    return profile.header_mismatch_files(r.selected, r.inputs.lines, QUALITY_SPEC.report_columns)
+
+
+def null_name_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows without a genome name, with how often their job was delivered."""
+    i = _inputs(spark, folder)
+    return profile.null_name_rows(_stamp(i.events, i.lines, QUALITY_SPEC), i.events)
+
+
+def duplicate_names_in_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Genome names one job reports more than once."""
+    i = _inputs(spark, folder)
+    return profile.duplicate_names_in_jobs(_stamp(i.events, i.lines, QUALITY_SPEC))
+
+
+def skipped_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared input count against genomes reported, per quality job."""
+    r = _run(spark, folder)
+    stamped = _stamp(r.inputs.events, r.inputs.lines, QUALITY_SPEC)
+    return profile.skipped_inputs(r.selected, stamped, r.inputs.events)
+
+
+def frequent_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Genome names on more than 1% of report rows."""
+    i = _inputs(spark, folder)
+    return profile.frequent_names(_stamp(i.events, i.lines, QUALITY_SPEC))
+
+
+def approx_rows_per_file_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distribution of data rows per selected report file."""
+    r = _run(spark, folder)
+    files = r.selected.where(F.col("file").isNotNull()).select("file").distinct()
+    rows = scan_reports(r.inputs.lines, files, QUALITY_SPEC, columns=["Name"])
+    return profile.rows_per_file_quantiles(r.selected, r.inputs.lines, rows)
+
+
+# ---- row checks -----------------------------------------------------------------------
+def check_string(spark: SparkSession, folder: str) -> DataFrame:
+    """Genome names stripped of surrounding white space, blank ones flagged."""
+    i = _inputs(spark, folder)
+    return checks.check_string(_stamp(i.events, i.lines, QUALITY_SPEC))
+
+
+def check_minimum(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing or too small size and count values (minimum 1)."""
+    typed = conform_to_schema(spark, folder)
+    return checks.check_minimum(typed, checks.SIZE_COLUMNS, 1)
+
+
+def find_control_chars(spark: SparkSession, folder: str) -> DataFrame:
+    """Position of the first invisible character in names and notes."""
+    i = _inputs(spark, folder)
+    return checks.control_positions(_stamp(i.events, i.lines, QUALITY_SPEC))
+
+
+def lost_cast_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Report cells whose text was lost in casting."""
+    i = _inputs(spark, folder)
+    return checks.lost_casts(_stamp(i.events, i.lines, QUALITY_SPEC), QUALITY_SPEC).select(
+        "file", "line_no", "column", "cts_job_id", "raw"
+    )
+
+
+def validate_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All report-row checks in one pass, as one violations table."""
+    i = _inputs(spark, folder)
+    return checks.validate_report_rows(_stamp(i.events, i.lines, QUALITY_SPEC), QUALITY_SPEC)
+
+
+# ---- single merges ------------------------------------------------------------------
+def _batch_source(run: ImportRun) -> DataFrame:
+    return last_job_per_key(run.source)
+
+
+def batch_last_job_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One merge source per destination: each genome's rows from its latest job only."""
+    return _batch_source(_run(spark, folder)).select(*TABLE_COLUMNS)
+
+
+def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the batch into each destination by Name, replacing matched rows whole."""
+    r = _run(spark, folder)
+    out = merge_tables(_batch_source(r), r.target(), SCHEMA_COLUMNS, ["Name"], f"{r.workspace}/upsert")
+    return r.publish(out).select(*TABLE_COLUMNS)
+
+
+def merge_insert_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Add only genomes a destination does not have yet."""
+    r = _run(spark, folder)
+    out = merge_tables(
+        _batch_source(r), r.target(), SCHEMA_COLUMNS, ["Name"], f"{r.workspace}/insert", update=False
+    )
+    return r.publish(out).select(*TABLE_COLUMNS)
+
+
+def merge_keep_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every job's rows keyed on Name plus job id, keeping each job's result."""
+    r = _run(spark, folder)
+    out = merge_tables(r.source, r.target(), SCHEMA_COLUMNS, ["Name", "cts_job_id"], f"{r.workspace}/history")
+    return r.publish(out).select(*TABLE_COLUMNS)
+
+
+def merge_on_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert under a null-safe Name match that accepts no lower completeness."""
+    r = _run(spark, folder)
+    rows = merge_on_completeness(_batch_source(r), r.target(), SCHEMA_COLUMNS)
+    return rows.select(*TABLE_COLUMNS)
+
+
+def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Target rows that several batch rows match, found before anything is written."""
+    r = _run(spark, folder)
+    return _conflicts(_batch_source(r), r.target())
+
+
+# ---- imports ------------------------------------------------------------------------
 def import_quality_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Load every quality job once, in order of its last delivery, upserting on Name."""
     rows, _ = import_once_per_job(_run(spark, folder))
     return rows.select(*TABLE_COLUMNS)
+
+
+def rebuild_from_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every destination table from the event history alone."""
+    rows, _ = import_once_per_job(_run(spark, folder), empty_start=True)
+    return rows.select(*TABLE_COLUMNS)
+
+
+def import_keep_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every quality job once, keyed on Name plus job id."""
+    rows, _ = import_once_per_job(_run(spark, folder), key=["Name", "cts_job_id"])
+    return rows.select(*TABLE_COLUMNS)
+
+
+def import_insert_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every quality job once, adding only genomes a destination lacks."""
+    r = _run(spark, folder)
+    out = r.apply(r.job_units(), update=False, label="insert_only")
+    return r.publish(out).select(*TABLE_COLUMNS)
+
+
+def import_dedup_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every quality job once, each job's rows first reduced to one per Name."""
+    r = _run(spark, folder)
+    out = r.apply(r.job_units(), source=outcomes.dedup_source(r.source), label="dedup")
+    r.record_rejections(out)
+    return r.publish(out).select(*TABLE_COLUMNS)
+
+
+def replay_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the event log exactly as delivered, every redelivery included."""
+    r = _run(spark, folder)
+    out = r.apply(r.delivery_units(), label="replay")
+    r.record_rejections(out, "rejected_deliveries")
+    return r.publish(out).select(*TABLE_COLUMNS)
+
+
+def import_with_spec(spark: SparkSession, folder: str) -> DataFrame:
+    """Load taxon summaries driven by the registry spec: suffix, separator, schema, key, mode."""
+    i = _inputs(spark, folder)
+    spec = registry_spec(i.importers, "taxcall")
+    r = ImportRun(i, spec)
+    rows, _ = import_once_per_job(r, empty_start=True)
+    return rows.select("table_name", *spec.columns)
+
+
+def quarantine_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Import quality reports, holding rows that fail validation in a quarantine table."""
+    r = _run(spark, folder)
+    return outcomes.quarantine_import(r).select(*TABLE_COLUMNS)
+
+
+def import_one_job(spark: SparkSession, folder: str, job_id: str | None = None) -> DataFrame:
+    """Load a single job into its destination, as the per-event host calls the importer."""
+    r = _run(spark, folder)
+    return outcomes.import_one_job(r, job_id).select(*TABLE_COLUMNS)
+
+
+def retry_failed_jobs_singly(spark: SparkSession, folder: str) -> DataFrame:
+    """Import in shared batches, splitting failing batches until failing jobs stand alone."""
+    r = _run(spark, folder)
+    return outcomes.import_in_batches(r).select(*TABLE_COLUMNS)
+
+
+# ---- run reports --------------------------------------------------------------------
+def import_job_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which importer took each job, where it went and why it was rejected."""
+    return outcomes.job_outcomes(_inputs(spark, folder), registry_spec).select(
+        "id", "importer", "table_name", "status", "rows"
+    )
+
+
+def import_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily jobs loaded and rejected and rows read per user namespace."""
+    i = _inputs(spark, folder)
+    return outcomes.volume_daily(i, outcomes.job_outcomes(i, registry_spec))
+
+
+def reconcile_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loadable job: rows supplied against rows of it left after the import."""
+    return outcomes.reconcile(_run(spark, folder))
+
+
+def merge_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per destination: rows before and after, inserted, replaced, jobs applied and rejected."""
+    return outcomes.merge_metrics(_run(spark, folder))
+
+
+def lineage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which jobs the rows of each destination came from after an import."""
+    r = _run(spark, folder)
+    rows, _ = import_once_per_job(r)
+    return outcomes.lineage_summary(rows, r.inputs.events)
+
+
+def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct genomes per destination after an import."""
+    rows, _ = import_once_per_job(_run(spark, folder))
+    return rows.groupBy("table_name").agg(F.approx_count_distinct("Name", 0.01).cast("bigint").alias("names"))
+
+
+def diff_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Destination tables before and after an import, compared by table and Name."""
+    r = _run(spark, folder)
+    after, _ = import_once_per_job(r)
+    return _diff(r.target().select(*TABLE_COLUMNS), after.select(*TABLE_COLUMNS))
+
+
+def replay_safety_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables loaded once per job against tables loaded from every delivery."""
+    once, _ = import_once_per_job(_run(spark, folder))
+    replay = replay_import(spark, folder)
+    return _diff(once.select(*TABLE_COLUMNS), replay)
+
+
+def stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
+    """Genomes whose loaded values come from an older job than another that reported them."""
+    return outcomes.stale_overwrites(_run(spark, folder))
+
+
+# ---- tables -------------------------------------------------------------------------
+def _seed(r: ImportRun, label: str = "tables") -> TableStore:
+    store = TableStore(r.spark, f"{r.workspace}/{label}", QUALITY_SPEC.schema)
+    names = [x[0] for x in r.target().select("table_name").distinct().collect()]
+    store.write(r.target(), names)
+    return store
+
+
+def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Create every destination imports need that does not exist yet."""
+    return outcomes.ensure_tables(_run(spark, folder))
+
+
+def scan_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored row of every destination, ordered by table and Name."""
+    r = _run(spark, folder)
+    store = _seed(r)
+    return store.read().select(*TABLE_COLUMNS).orderBy(
+        F.col("table_name").asc(), F.col("Name").asc_nulls_first()
+    )
+
+
+def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace each destination's contents with its named rows, as a new version."""
+    r = _run(spark, folder)
+    store = _seed(r)
+    names = sorted(store.locations)
+    store.write(r.target().where(F.col("Name").isNotNull()), names)
+    return store.read().select(*TABLE_COLUMNS)
+
+
+def export_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export each destination as headed TSV files and read them back."""
+    from reportflow.sources.export import export_tsv as _export, read_exported_tsv
+
+    r = _run(spark, folder)
+    path = f"{r.workspace}/export"
+    _export(r.target(), path, QUALITY_SPEC)
+    return read_exported_tsv(spark, path, QUALITY_SPEC).select(*TABLE_COLUMNS)
