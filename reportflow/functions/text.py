@@ -46,20 +46,23 @@ def _inner(cell: Column) -> Column:
 
 
 def split_cells(line: Column, separator: str, quoted: bool) -> Column:
-    """Split a delimited line into an array of cells, empty cells as NULL.
+    """Split a delimited line into its raw cells (use ``clean_cell`` on each one read).
 
-    Unquoted mode splits on every separator and then unwraps quoted cells. Quoted
-    mode (CSV) splits only on separators outside double quotes.
+    Unquoted mode splits on every separator. Quoted mode (CSV) splits only on
+    separators outside double quotes.
     """
-    if not quoted:
-        cells = F.split(line, _regex_literal(separator), -1)
-        return F.transform(cells, lambda x: F.when(x != "", _unwrap(x)))
     sep = _regex_literal(separator)
+    if not quoted:
+        return F.split(line, sep, -1)
     # Each cell is preceded by a separator once one is prepended to the line; a
     # quoted cell must end at a separator or the end of the line.
     pattern = rf'{sep}("(?:[^"]|"")*"(?={sep}|\z)|(?:(?!{sep}).)*)'
-    cells = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(pattern), 1)
-    return F.transform(cells, lambda x: F.when(x != "", _unwrap(x)))
+    return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(pattern), 1)
+
+
+def clean_cell(x: Column) -> Column:
+    """An empty cell is NULL; a cell wrapped in double quotes loses them and doubled quotes become one."""
+    return F.when(x.rlike(r'(?s)^".*"\z'), F.regexp_replace(_inner(x), '""', '"')).otherwise(F.nullif(x, F.lit("")))
 
 
 def _unwrap(x: Column) -> Column:

@@ -43,8 +43,17 @@ def falsy(c: Column, dtype: T.DataType) -> Column:
 
 
 def _explode_violations(df: DataFrame, keep: list[str], items: list[Column]) -> DataFrame:
-    v = F.explode(F.filter(F.array(*items), lambda x: x["bad"]))
-    return df.select(*keep, v.alias("_v")).select(*keep, "_v.*").drop("bad")
+    """One row per item whose ``bad`` flag is set.
+
+    The items are built in a plain projection and filtered after ``explode`` so the
+    checks stay in generated code (no higher-order function in the hot path).
+    """
+    return (
+        df.select(*keep, F.explode(F.array(*items)).alias("_v"))
+        .where(F.col("_v.bad"))
+        .select(*keep, "_v.*")
+        .drop("bad")
+    )
 
 
 def check_required(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
@@ -146,18 +155,26 @@ def validate_report_rows(stamped: DataFrame, spec: ReportSpec) -> DataFrame:
     """
     keep = ["file", "line_no", "cts_job_id"]
     types = {f.name: f.dataType for f in spec.schema.fields}
+    numeric = [f.name for f in spec.schema.fields if not isinstance(f.dataType, T.StringType)]
+    stamped = stamped.select(
+        *keep,
+        "Name",
+        "Additional_Notes",
+        *numeric,
+        *[cast_column(F.col(c), types[c]).alias(f"_t_{c}") for c in numeric],
+    )
     items = []
     name_stripped = strip_white_space(F.col("Name"))
     items.append(_violation(name_stripped.isNull(), "Name", "name", F.lit("Name is required")))
     for c in SIZE_COLUMNS:
-        v = cast_column(F.col(c), types[c])
+        v = F.col(f"_t_{c}")
         msg = F.when(v.isNull(), F.lit(f"{c} is required")).when(v < 1, F.lit(f"{c} must be >= 1"))
         items.append(_violation(msg.isNotNull(), c, "minimum", msg))
     for f in spec.schema.fields:
         if isinstance(f.dataType, T.StringType):
             continue
         raw = F.col(f.name)
-        lost = raw.isNotNull() & cast_column(raw, f.dataType).isNull()
+        lost = raw.isNotNull() & F.col(f"_t_{f.name}").isNull()
         items.append(_violation(lost, f.name, "cast", F.concat(F.lit("cannot cast "), raw)))
     for c in ("Name", "Additional_Notes"):
         pos = first_control_char(F.col(c))

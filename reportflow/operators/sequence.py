@@ -70,7 +70,7 @@ def resolve_rejections(
     jk = source.where(valid).groupBy(T_NAME, UNIT_JOB, *key).agg(F.count(F.lit(1)).alias("c"))
     dup = jk.where(F.col("c") >= 2).select(T_NAME, UNIT_JOB, *key)
     open_units = units.join(dup.select(T_NAME, UNIT_JOB).distinct(), [T_NAME, UNIT_JOB], "left_semi")
-    open_units = materialize(open_units.select(T_NAME, UNIT, UNIT_JOB, SEQ), f"{workspace}/open0")
+    open_units = open_units.select(T_NAME, UNIT, UNIT_JOB, SEQ).cache()
     if open_units.isEmpty():
         return units.withColumn("applied", F.lit(True))
 
@@ -80,7 +80,7 @@ def resolve_rejections(
         jk.join(hot_keys, [T_NAME, *key], "left_semi").select(T_NAME, UNIT_JOB, *key),
         [T_NAME, UNIT_JOB],
     ).select(T_NAME, *key, UNIT, SEQ)
-    occ = materialize(occ, f"{workspace}/occ")
+    occ = occ.cache()
     present0 = (
         target.where(valid)
         .select(T_NAME, *key)
@@ -88,9 +88,9 @@ def resolve_rejections(
         .distinct()
         .withColumn("present0", F.lit(True))
     )
-    present0 = materialize(present0, f"{workspace}/present0")
+    present0 = present0.cache()
     unit_keys = open_units.join(dup, [T_NAME, UNIT_JOB]).select(T_NAME, UNIT, SEQ, *key)
-    unit_keys = materialize(unit_keys, f"{workspace}/unit_keys")
+    unit_keys = unit_keys.cache()
 
     # state: 'A' applied, 'R' rejected, NULL still open.
     status = open_units.select(UNIT, F.lit(None).cast("string").alias("state"))
@@ -160,7 +160,7 @@ def apply_units(
         decided = resolve_rejections(source, target, units, key, workspace)
     else:
         decided = units.withColumn("applied", F.lit(True))
-    decided = materialize(decided, f"{workspace}/units")
+    decided = decided.cache()
     applied = decided.where("applied").select(T_NAME, UNIT, UNIT_JOB, SEQ)
 
     jk = source.where(valid).groupBy(T_NAME, UNIT_JOB, *key).agg(F.count(F.lit(1)).alias("c"))
@@ -180,7 +180,7 @@ def apply_units(
         F.col("f").getField(UNIT_JOB).alias("first_job"),
         F.col("l").getField(UNIT_JOB).alias("last_job"),
     )
-    stats = materialize(stats, f"{workspace}/key_stats")
+    stats = stats.cache()
 
     if update:
         single = (F.col("g") == 0) & (F.col("n_app") == 1)

@@ -38,19 +38,17 @@ class ImportRun:
     @cached_property
     def routes(self) -> DataFrame:
         """Every job with its routing and destination (one row per job id)."""
-        r = job_routes(self.inputs.events, self.inputs.importers, self.inputs.overrides)
-        return materialize(r, f"{self.workspace}/routes")
+        return job_routes(self.inputs.events, self.inputs.importers, self.inputs.overrides).cache()
 
     @cached_property
     def selected(self) -> DataFrame:
         """(id, file, uri) for the spec's jobs; file NULL for a job without reports."""
-        return materialize(select_job_outputs(self.inputs.events, self.spec), f"{self.workspace}/selected")
+        return select_job_outputs(self.inputs.events, self.spec).cache()
 
     @cached_property
     def missing_columns(self) -> DataFrame:
         """(id, file, missing_column) for selected files lacking a report column."""
-        m = require_columns(self.inputs.events, self.inputs.lines, self.spec)
-        return materialize(m, f"{self.workspace}/missing")
+        return require_columns(self.inputs.events, self.inputs.lines, self.spec).cache()
 
     @cached_property
     def job_status(self) -> DataFrame:
@@ -89,7 +87,7 @@ class ImportRun:
         j = self.job_status.where(F.col("load_status") == "loadable").select(
             "id", "table_name", "received_at", "delivery_id", SEQ
         )
-        return materialize(j, f"{self.workspace}/loadable")
+        return j.cache()
 
     # ---- rows --------------------------------------------------------------------
     def _raw_rows(self, jobs: DataFrame | None = None) -> DataFrame:
@@ -105,7 +103,7 @@ class ImportRun:
     @cached_property
     def raw_source(self) -> DataFrame:
         """Report rows of every loadable job as text: file, line_no, cts_job_id, table_name, _seq, columns."""
-        return materialize(self._raw_rows(), f"{self.workspace}/raw_source")
+        return self._raw_rows().cache()
 
     def _conform(self, raw: DataFrame) -> DataFrame:
         return conform_to_schema(raw, self.spec, keep=["file", "line_no", "table_name", SEQ]).withColumn(

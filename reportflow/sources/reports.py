@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.functions.text import _regex_literal, split_cells
+from reportflow.functions.text import _regex_literal, clean_cell, split_cells
 from reportflow.spec import ReportSpec
 
 
@@ -49,15 +49,30 @@ def scan_reports(
     """
     columns = columns or spec.report_columns
     carried = [c for c in files.columns if c != "file"]
-    per_file = files.join(file_headers(lines, spec.separator), "file")
-    data = lines.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
-        "file", "line_no", "text"
+    heads = file_headers(lines, spec.separator)
+    # Header positions are resolved once per file, in the small per-file table.
+    per_file = files.join(heads, "file").select(
+        "file",
+        *carried,
+        *[F.array_position("header_cells", F.lit(c)).cast("int").alias(f"_i{k}") for k, c in enumerate(columns)],
+    )
+    data = lines.where((F.col("line_no") > 1) & (F.col("text") != "")).select("file", "line_no", "text")
+    rows = data.join(per_file, "file").select(
+        "file",
+        "line_no",
+        *carried,
+        split_cells(F.col("text"), spec.separator, spec.quoted_fields).alias("_cells"),
+        *[f"_i{k}" for k in range(len(columns))],
+    )
+    picked = rows.select(
+        "file",
+        "line_no",
+        *carried,
+        *[
+            F.when(F.col(f"_i{k}") > 0, F.try_element_at("_cells", F.col(f"_i{k}"))).alias(f"_r{k}")
+            for k in range(len(columns))
+        ],
+    )
+    return picked.select(
+        "file", "line_no", *carried, *[clean_cell(F.col(f"_r{k}")).alias(c) for k, c in enumerate(columns)]
     )
-    rows = data.join(per_file, "file")
-    cells = split_cells(F.col("text"), spec.separator, spec.quoted_fields)
-    rows = rows.select("file", "line_no", *carried, "header_cells", cells.alias("_cells"))
-    out = [F.col("file"), F.col("line_no"), *[F.col(c) for c in carried]]
-    for name in columns:
-        idx = F.array_position("header_cells", F.lit(name)).cast("int")
-        out.append(F.when(idx > 0, F.try_element_at("_cells", idx)).alias(name))
-    return rows.select(*out)

@@ -67,9 +67,9 @@ class TableStore:
     def _register(self, name: str, loc: str) -> None:
         """Point the catalog table ``name`` at ``loc``, creating it when absent."""
         ns, table = _check_name(name)
+        self._mkdirs(loc)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE `{ns}`.`{table}` SET LOCATION '{loc}'")
-            self.spark.catalog.refreshTable(name)
         else:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{ns}`.`{table}` ({self._columns_ddl()}) "
@@ -93,12 +93,7 @@ class TableStore:
         if not absent:
             return []
         base = f"{self.root}/empty-{uuid.uuid4().hex[:12]}"
-        pairs = []
-        for n in absent:
-            loc = f"{base}/{_PARTITION}={n}"
-            self._mkdirs(loc)
-            pairs.append((n, loc))
-        self._register_all(pairs)
+        self._register_all([(n, f"{base}/{_PARTITION}={n}") for n in absent])
         return absent
 
     def write(self, rows: DataFrame, names: list[str]) -> str:
@@ -113,19 +108,17 @@ class TableStore:
         version = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
         wanted = self.spark.createDataFrame([(n,) for n in names], "table_name string")
         cols = [F.col(f.name) for f in self.frame_schema.fields]
+        # Range-partitioning on (table, Name) keeps each task to a few table folders
+        # while a large table still spreads over many tasks.
         (
             rows.join(F.broadcast(wanted), "table_name", "left_semi")
             .select(*cols, F.col("table_name").alias(_PARTITION))
+            .repartitionByRange("table_name", "Name")
             .write.partitionBy(_PARTITION)
             .option("compression", "snappy")
             .parquet(version)
         )
-        pairs = []
-        for n in names:
-            loc = f"{version}/{_PARTITION}={n}"
-            self._mkdirs(loc)
-            pairs.append((n, loc))
-        self._register_all(pairs)
+        self._register_all([(n, f"{version}/{_PARTITION}={n}") for n in names])
         return version
 
     def read(self, names: list[str] | None = None) -> DataFrame:

@@ -261,11 +261,24 @@ class Model:
         tables[table] = out
         return "applied"
 
-    def import_once(self, empty=False, key=("Name",), update=True):
+    def dedup(self, rows):
+        best = {}
+        nulls = []
+        for r in rows:
+            if r["Name"] is None:
+                nulls.append(r)
+            elif r["Name"] not in best or (r["file"], r["line_no"]) > (best[r["Name"]]["file"], best[r["Name"]]["line_no"]):
+                best[r["Name"]] = r
+        return list(best.values()) + nulls
+
+    def import_once(self, empty=False, key=("Name",), update=True, dedup=False):
         tables = self.tables(empty)
         status = {}
         for jid in self.loadable():
-            status[jid] = self.apply(tables, self.route[jid]["table"], self.source(jid), key, update)
+            src = self.source(jid)
+            if dedup:
+                src = self.dedup(src)
+            status[jid] = self.apply(tables, self.route[jid]["table"], src, key, update)
         return tables, status
 
     def replay(self):
