@@ -31,14 +31,19 @@ def first_control_char(c: Column) -> Column:
     ).otherwise(clean_prefix).cast("int")
 
 
+def _with_seconds(c: Column) -> Column:
+    """Add ':00' seconds to an hh:mm time so that Spark's timestamp cast accepts it."""
+    return F.regexp_replace(c, r"^(\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2})(?=[Zz+-])", "$1:00")
+
+
 def has_zone_designator(c: Column) -> Column:
     """True when the text is an ISO 8601 date-time ending in 'Z' or a +hh:mm/-hh:mm offset."""
-    return c.rlike(_ZONED) & c.try_cast("timestamp").isNotNull()
+    return c.rlike(_ZONED) & _with_seconds(c).try_cast("timestamp").isNotNull()
 
 
 def zoned_timestamp(c: Column) -> Column:
     """The instant of a zoned ISO 8601 text; NULL when zoneless or unparsable."""
-    return F.when(has_zone_designator(c), c.try_cast("timestamp"))
+    return F.when(has_zone_designator(c), _with_seconds(c).try_cast("timestamp"))
 
 
 def _inner(cell: Column) -> Column:
