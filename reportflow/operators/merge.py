@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.operators.sequence import SEQ, UNIT, UNIT_JOB, MergeOutcome, apply_units
+from reportflow.runtime import materialize
 
 T_NAME = "table_name"
 
@@ -56,6 +57,7 @@ def merge_tables(
     Insert-only (``update=False``): source rows whose key is NULL or absent are added.
     """
     src, units = table_units(source.select(T_NAME, *columns))
+    src = materialize(src, f"{workspace}/source")
     return apply_units(src, target.select(T_NAME, *columns), units, key, columns, workspace, update=update)
 
 
