@@ -160,3 +160,31 @@ def job_report_files(events: DataFrame, spec: ReportSpec) -> DataFrame:
     """(id, file) pairs of the spec's jobs, one job per file (the smallest id if shared)."""
     sel = select_job_outputs(events, spec).where(F.col("file").isNotNull())
     return sel.groupBy("file").agg(F.min("id").alias("cts_job_id"))
+
+
+# Reference SQL (DuckDB) for route_jobs over the job_events and importers views.
+ROUTE_JOBS_SQL = """
+WITH d AS (SELECT DISTINCT ON (delivery_id) * FROM job_events ORDER BY delivery_id),
+last AS (
+  SELECT id, image,
+         row_number() OVER (PARTITION BY id ORDER BY received_at DESC, delivery_id DESC) AS rn
+  FROM d
+),
+reg AS (SELECT image, count(*) AS n, min(name) AS name, min(py_module) AS py_module FROM importers GROUP BY image)
+SELECT id, last.image,
+       CASE WHEN n IS NULL THEN 'unrouted' WHEN n = 1 THEN 'routed' ELSE 'ambiguous' END AS status,
+       CASE WHEN n = 1 THEN name END AS importer,
+       CASE WHEN n = 1 THEN py_module END AS py_module
+FROM last LEFT JOIN reg ON last.image = reg.image
+WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for select_job_outputs over the job_events view.
+SELECT_JOB_OUTPUTS_SQL = """
+WITH q AS (SELECT DISTINCT id FROM job_events WHERE image = 'cr.example.net/tasks/qualcheck'),
+e AS (SELECT id, unnest(outputs) AS o FROM job_events WHERE image = 'cr.example.net/tasks/qualcheck'),
+f AS (SELECT DISTINCT id, o.file AS file FROM e WHERE suffix(o.file, 'quality_report.tsv'))
+SELECT id, file, 's3a://' || file AS uri FROM f
+UNION ALL
+SELECT id, NULL AS file, NULL AS uri FROM q WHERE id NOT IN (SELECT id FROM f)
+"""

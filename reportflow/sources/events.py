@@ -79,3 +79,19 @@ def read_event_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
         F.col("_corrupt_record").alias("text"), F.input_file_name().alias("source_file")
     )
     return good, bad
+
+
+# Reference SQL (DuckDB) for latest_delivery_per_job over the job_events view.
+LATEST_DELIVERY_PER_JOB_SQL = """
+WITH d AS (SELECT DISTINCT ON (delivery_id) * FROM job_events ORDER BY delivery_id),
+r AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY id ORDER BY received_at DESC, delivery_id DESC) AS rn,
+         count(*) OVER (PARTITION BY id) AS deliveries,
+         min(received_at) OVER (PARTITION BY id) AS first_received
+  FROM d
+)
+SELECT id, delivery_id, received_at, namespace_prefix, image, image_digest, completion_time,
+       deliveries, first_received
+FROM r WHERE rn = 1
+"""
