@@ -108,12 +108,12 @@ class TableStore:
         version = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
         wanted = self.spark.createDataFrame([(n,) for n in names], "table_name string")
         cols = [F.col(f.name) for f in self.frame_schema.fields]
-        # Range-partitioning on (table, Name) keeps each task to a few table folders
+        # Range-partitioning on (table, first column) keeps each task to a few table folders
         # while a large table still spreads over many tasks.
         (
             rows.join(F.broadcast(wanted), "table_name", "left_semi")
             .select(*cols, F.col("table_name").alias(_PARTITION))
-            .repartitionByRange("table_name", "Name")
+            .repartitionByRange("table_name", self.schema.fields[0].name)
             .write.partitionBy(_PARTITION)
             .option("compression", "snappy")
             .parquet(version)

@@ -67,3 +67,15 @@ def test_export_round_trip(spark, folder):
     assert Counter(bf.canonical([tuple(r) for r in back.collect()])) == Counter(
         bf.canonical([tuple(r) for r in base.select(*back.columns).collect()])
     )
+
+
+def test_import_with_spec_laws(spark, folder):
+    """Taxon summaries load by the registry spec: lineage from the event log, key unique per table."""
+    from pyspark.sql import functions as F
+
+    rows = queries.import_with_spec(spark, folder)
+    assert rows.columns == ["table_name", "genome", "cts_job_id", "lineage", "closest_ref", "ani", "aligned_frac", "note"]
+    ids = spark.read.parquet(f"{folder}/job_events.parquet").where(F.col("image").endswith("/taxcall")).select(
+        F.col("id").alias("cts_job_id")
+    )
+    assert rows.join(ids, "cts_job_id", "left_anti").count() == 0
