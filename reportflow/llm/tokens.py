@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
 
-# Distinct words whose ids one worker keeps; beyond it the memory is emptied and refilled.
-CACHE_WORDS = 400_000
+# Words after which a worker's memory starts anew; those of the last one are still at hand.
+CACHE_WORDS = 500_000
+# New words encoded in one call.
+JOINED_WORDS = 200
 # Texts encoded together, by characters, so that a batch of long texts stays small.
 CHUNK_CHARS = 4_000_000
 
 # A space with white space (or the end) on both sides belongs to a run that must stay whole.
-_UNSAFE = re.compile(r"(?:\s|\A) (?:\s|\Z)")
+_UNSAFE = re.compile(r" (?!\S)(?<!\S )")
 
 _encoders: dict[int, WordEncoder] = {}
 
@@ -40,8 +42,11 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
+        # A special token cuts a text before anything else is done to it, so words joined by it
+        # keep their ids; one call for many words costs less than a call for each.
+        self.mark = next(((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip or t.single_word)), None)
+        # By what stands before a word: the ids in use and those kept from the time before.
+        self.known: dict[str, tuple[dict[str, bytes], dict[str, bytes]]] = {"": ({}, {}), " ": ({}, {})}
 
     @classmethod
     def of(cls, definition: str) -> WordEncoder:
@@ -53,29 +58,38 @@ class WordEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-        ends = np.cumsum([4 * len(x) for x in ids]).tolist()
-        return [flat[a:b] for a, b in zip([0, *ends], ends)]
-
-    def _learn(self, memory: dict[str, bytes], words: set[str], before: str) -> None:
-        new = [w for w in words if w not in memory]
-        if len(memory) + len(new) > CACHE_WORDS:
-            memory.clear()
-            new = list(words)
-        memory.update(zip(new, self._ids([before + w for w in new])))
+        return [np.array(x, "<u4").tobytes() for x in ids]
+
+    def _word_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Words with their ids; in any order."""
+        text, mark = self.mark or ("", None)
+        alone = [w for w in words if text in w]
+        yield from zip(alone, self._ids(alone))
+        words = [w for w in words if text not in w]
+        joined = [text.join([*words[i : i + JOINED_WORDS], ""]) for i in range(0, len(words), JOINED_WORDS)]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(ids), "<u4")
+        ends, data = (4 * np.flatnonzero(flat == mark)).tolist(), flat.tobytes()
+        yield from zip(words, [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)])
+
+    def _learned(self, parts: Iterable[list[str]], before: str) -> dict[str, bytes]:
+        """Ids by word, for all words of ``parts`` at least, as they are after ``before``."""
+        now, old = self.known[before]
+        if len(now) > CACHE_WORDS:
+            now, old = self.known[before] = {}, now
+        missing = set(filterfalse(now.__contains__, chain.from_iterable(parts)))
+        now.update({w: old[w] for w in missing & old.keys()})
+        now.update((w[len(before) :], ids) for w, ids in self._word_ids([before + w for w in missing - old.keys()]))
+        return now
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian uint32 ids of each text."""
         parts = [None if _UNSAFE.search(t) else t.split(" ") for t in texts]
-        self._learn(self.first, {p[0] for p in parts if p}, "")
-        words: set[str] = set()
-        for p in parts:
-            if p:
-                words.update(p[1:])
-        self._learn(self.later, words, " ")
+        firsts = [p.pop(0) if p else None for p in parts]
+        first = self._learned([[w for w in firsts if w is not None]], "")
+        later = self._learned(filter(None, parts), " ").__getitem__
         whole = iter(self._ids([t for t, p in zip(texts, parts) if p is None]))
-        get = self.later.__getitem__
-        return [next(whole) if p is None else self.first[p[0]] + b"".join(map(get, p[1:])) for p in parts]
+        return [next(whole) if p is None else first[w] + b"".join(map(later, p)) for w, p in zip(firsts, parts)]
 
 
 def encoded_batches(
