@@ -27,12 +27,15 @@ _SYMBOLS = np.frombuffer(b"#$%&*+<=>@[\\]^_`{|}~/", np.uint8)
 _STOPS = np.frombuffer(b".,;:!?", np.uint8)
 
 
+STATISTICS = 19
+
+
 def statistics(text: str | None) -> list[float]:
     """Shares and means that describe a whole text; all 0 for NULL and empty texts."""
     data = (text or "").encode("utf-8", "replace")
     n = len(data)
     if not n:
-        return [0.0] * 19
+        return [0.0] * STATISTICS
     counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     upper, lower, digits = counts[65:91].sum(), counts[97:123].sum(), counts[48:58].sum()
     words = data.split()
@@ -124,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", F.col("label").cast("int").alias("label"))), "doc_id")
     table = rows.select("label", "text").mapInArrow(run, "label int, x array<double>").toArrow()
-    x = np.array(table.column("x").to_pylist(), np.float64).reshape(len(table), -1)
+    x = np.array(table.column("x").to_pylist(), np.float64).reshape(-1, STATISTICS)
     return fit_trees(x, table.column("label").to_numpy().astype(np.float64))
 
 
@@ -138,8 +141,8 @@ def score(docs: DataFrame, model: TreeModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.array([statistics(t.as_py()) for t in batch.column("text")]).reshape(batch.num_rows, -1)
-            values = pa.array(model.scores(x) if batch.num_rows else [], pa.float64())
+            x = np.array([statistics(t.as_py()) for t in batch.column("text")], np.float64).reshape(-1, STATISTICS)
+            values = pa.array(model.scores(x), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, "score"])
 
     return kept.mapInArrow(run, schema)

@@ -179,19 +179,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     lose nothing, nor do rows without an id. Columns named like the new ones are replaced.
     """
     new = [StructField("kept", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())]
-    docs = docs.drop("spans", *(f.name for f in new))
+    docs = docs.drop(*(f.name for f in new))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = batch.column("spans")
+            spans = batch.column("_spans")
             parts = [
                 kept_words(t.as_py(), np.stack([s.values.field(0), s.values.field(1)], 1) if s.is_valid else [])
                 for t, s in zip(batch.column("text"), spans)
             ]
             kept = [pa.array(c, t) for c, t in zip(zip(*parts), (pa.string(), pa.int64(), pa.int64()))] if parts else [pa.array([], t) for t in (pa.string(), pa.int64(), pa.int64())]
-            names = [n for n in batch.schema.names if n != "spans"]
+            names = [n for n in batch.schema.names if n != "_spans"]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *kept], [*names, *(f.name for f in new)])
 
     spans = repeated_spans(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"))
-    joined = docs.join(spans.withColumnRenamed("doc_id", "span_doc"), F.col("doc_id") == F.col("span_doc"), "left").drop("span_doc")
+    spans = spans.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
+    joined = docs.join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     return joined.mapInArrow(run, StructType([*docs.schema.fields, *new]))
