@@ -104,7 +104,10 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             a, b = zip(*links) if links else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    variants = fps.select("fp", F.explode(deletion_variants(F.col("fp"), max_bits)).alias("variant"))
+    # Fingerprints are few bytes each but make 64 rows: spread them before, and bring equal
+    # variants together before they are listed, as hardly any two meet on the way.
+    spread = fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    variants = spread.select("fp", F.explode(deletion_variants(F.col("fp"), max_bits)).alias("variant")).repartition("variant")
     groups = variants.groupBy("variant").agg(F.collect_list("fp").alias("fps")).where("size(fps) > 1")
     return groups.select("fps").mapInArrow(run, "a bigint, b bigint").distinct()
 
