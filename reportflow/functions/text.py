@@ -61,7 +61,8 @@ def split_cells(line: Column, separator: str, quoted: bool) -> Column:
         return F.split(line, sep, -1)
     # Each cell is preceded by a separator once one is prepended to the line; a
     # quoted cell must end at a separator or the end of the line.
-    pattern = rf'{sep}("(?:[^"]|"")*"(?={sep}|\z)|(?:(?!{sep}).)*)'
+    # Possessive runs keep the match flat, so that cells may be of any length.
+    pattern = rf'(?s){sep}("[^"]*+(?:""[^"]*+)*+"(?={sep}|\z)|(?:(?!{sep}).)*+)'
     return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(pattern), 1)
 
 
@@ -70,10 +71,5 @@ def clean_cell(x: Column) -> Column:
     return F.when(x.rlike(r'(?s)^".*"\z'), F.regexp_replace(_inner(x), '""', '"')).otherwise(F.nullif(x, F.lit("")))
 
 
-def _unwrap(x: Column) -> Column:
-    wrapped = (F.char_length(x) >= 2) & x.startswith('"') & x.endswith('"')
-    return F.when(wrapped, F.regexp_replace(_inner(x), '""', '"')).otherwise(x)
-
-
 def _regex_literal(s: str) -> str:
     return "".join("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch for ch in s)

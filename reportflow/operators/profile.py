@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reportflow.functions.text import zoned_timestamp
 from reportflow.operators.jobs import VALID_TABLE
-from reportflow.sources.events import latest_delivery_per_job
+from reportflow.sources.events import deliveries, latest_delivery_per_job
 from reportflow.sources.reports import file_headers
 
 # Characters a Hadoop path glob treats specially.
@@ -29,7 +29,7 @@ def delivery_lag(events: DataFrame) -> DataFrame:
 
 def manifest_path_issues(events: DataFrame, selected: DataFrame, lines: DataFrame) -> DataFrame:
     """Manifest entries a file reader could mishandle, one row per (id, file, issue)."""
-    entries = events.select("delivery_id", "id", F.explode("outputs").alias("o")).select(
+    entries = deliveries(events).select("delivery_id", "id", F.explode("outputs").alias("o")).select(
         "delivery_id", "id", F.col("o.file").alias("file"), F.col("o.crc64nvme").alias("crc")
     )
     per_row = entries.groupBy("delivery_id", "id", "file").agg(

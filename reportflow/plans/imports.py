@@ -28,11 +28,12 @@ from reportflow.spec import LINEAGE_COLUMN, QUALITY_SPEC, ReportSpec
 class ImportRun:
     """One import run of a report spec over an event log."""
 
-    def __init__(self, inputs: Inputs, spec: ReportSpec = QUALITY_SPEC, workspace: str | None = None):
+    def __init__(self, inputs: Inputs, spec: ReportSpec = QUALITY_SPEC, workspace: str | None = None, scope: str = ""):
         self.inputs = inputs
         self.spark = inputs.spark
         self.spec = spec
         self.workspace = workspace or new_workspace(self.spark, spec.name)
+        self.store = TableStore(self.spark, f"{self.workspace}/tables", spec.schema, scope)
 
     # ---- per-job facts -------------------------------------------------------------
     @cached_property
@@ -123,11 +124,12 @@ class ImportRun:
         return materialize(self._conform(self._raw_rows(jobs)), f"{self.workspace}/{label}/source")
 
     def target(self, empty: bool = False) -> DataFrame:
-        """Starting tables: the current destination rows (or none when rebuilding)."""
-        cols = ["table_name", *self.spec.columns]
-        if empty or self.inputs.current is None:
+        """Starting tables: the given rows, else what the catalog holds (none when rebuilding)."""
+        if empty:
             return self.spark.createDataFrame([], self._frame_schema())
-        return self.inputs.current.select(*cols)
+        if self.inputs.current is None:
+            return self.store.read([r[0] for r in self.loadable.select("table_name").distinct().collect()])
+        return self.inputs.current.select("table_name", *self.spec.columns)
 
     def _frame_schema(self):
         from reportflow.spec import table_schema
@@ -176,20 +178,20 @@ class ImportRun:
         )
 
     # ---- publishing --------------------------------------------------------------
-    def publish(self, outcome: MergeOutcome, start: DataFrame | None = None, label: str = "tables") -> DataFrame:
-        """Write the run's tables as one new version and return all their rows read back.
+    def publish(self, outcome: MergeOutcome, start: DataFrame | None = None) -> DataFrame:
+        """Write the tables that an applied job changes and return the rows of all tables.
 
-        The tables are those of ``start`` (default: the current rows) and every
-        destination a loadable job targets, created empty when absent. The merge
-        result already holds the untouched rows, so one distributed write covers
-        every table and each table is repointed only after it succeeded.
+        Destinations of loadable jobs are created empty when absent. Tables without an
+        applied job are neither written nor repointed; their rows are those of ``start``.
         """
-        store = TableStore(self.spark, f"{self.workspace}/{label}", self.spec.schema)
         start = self.target() if start is None else start
-        names = start.select("table_name").union(self.loadable.select("table_name")).distinct()
-        store.write(outcome.rows, [r[0] for r in names.collect()])
-        self.store = store
-        return store.read()
+        changed = outcome.units.where("applied").select("table_name").distinct()
+        names = [r[0] for r in changed.collect()]
+        only = self.spark.createDataFrame([(n,) for n in names], "table_name string")
+        absent = self.loadable.select("table_name").distinct().join(start.select("table_name"), "table_name", "left_anti")
+        self.store.ensure([r[0] for r in absent.collect()])
+        written = self.store.write(outcome.rows.join(only, "table_name", "left_semi"), names)
+        return written.unionByName(start.join(only, "table_name", "left_anti"))
 
     def rejections(self, outcome: MergeOutcome) -> DataFrame:
         """Jobs rejected before merging or by a merge conflict, with a reason."""
@@ -210,9 +212,16 @@ class ImportRun:
         return path
 
 
+def merge_once_per_job(run: ImportRun, key: list[str] | None = None, empty_start: bool = False) -> MergeOutcome:
+    """The tables after every loadable job is applied once, in order of its last delivery.
+
+    Nothing is published: reports on an import use this and leave users' tables alone.
+    """
+    return run.apply(run.job_units(), key=key, target=run.target(empty=empty_start), label="jobs")
+
+
 def import_once_per_job(run: ImportRun, key: list[str] | None = None, empty_start: bool = False) -> tuple[DataFrame, MergeOutcome]:
     """Apply every loadable job once, in order of its last delivery, and publish."""
-    start = run.target(empty=empty_start)
-    outcome = run.apply(run.job_units(), key=key, target=start, label="jobs")
+    outcome = merge_once_per_job(run, key, empty_start)
     run.record_rejections(outcome)
-    return run.publish(outcome, start=start), outcome
+    return run.publish(outcome, start=run.target(empty=empty_start)), outcome

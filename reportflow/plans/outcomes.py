@@ -8,19 +8,42 @@ overwrites. All are DataFrame plans over the run's shared intermediate tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.errors import (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    NumberFormatException,
+    PythonException,
+    SparkRuntimeException,
+)
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportflow.functions.text import zoned_timestamp
 from reportflow.operators.checks import validate_report_rows
 from reportflow.operators.jobs import VALID_TABLE
 from reportflow.operators.sequence import SEQ, UNIT, UNIT_JOB, MergeOutcome, apply_units
-from reportflow.plans.imports import ImportRun, import_once_per_job
+from reportflow.plans.imports import ImportRun, import_once_per_job, merge_once_per_job
 from reportflow.plans.inputs import Inputs
 from reportflow.runtime import materialize
-from reportflow.sources.tables import TableStore
+from reportflow.sources.events import latest_delivery_per_job
 from reportflow.spec import QUALITY_SPEC
 
+# What a job's own files and rows can cause; failures of the cluster are of other kinds.
+DATA_ERRORS = (
+    ValueError,
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    NumberFormatException,
+    PythonException,
+    SparkRuntimeException,
+)
+
 SUPPORTED_IMPORTERS = ("qualcheck", "taxcall")
 
 
@@ -68,8 +91,12 @@ def import_one_job(run: ImportRun, job_id: str | None = None) -> DataFrame:
     the smallest id). A job that cannot load raises ValueError with the reason.
     """
     if job_id is None:
+        # Lines are counted, not parsed: every line but the header that isn't empty is a row.
+        files = run.selected.where(F.col("file").isNotNull()).join(run.loadable.select("id"), "id")
         top = (
-            run.source.groupBy(UNIT_JOB)
+            run.inputs.lines.where("line_no > 1 and text <> ''")
+            .join(files.select("id", "file").distinct(), "file")
+            .groupBy(F.col("id").alias(UNIT_JOB))
             .agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.col("n").desc(), F.col(UNIT_JOB).asc())
             .limit(1)
@@ -82,31 +109,26 @@ def import_one_job(run: ImportRun, job_id: str | None = None) -> DataFrame:
     if not state:
         raise ValueError(f"job {job_id} is not routed to the {run.spec.name} importer")
     reason, table = state[0]
-    if reason == "no_reports":
-        raise ValueError(f"No {run.spec.suffix} report files found for job {job_id}")
-    if reason == "no_table":
-        raise ValueError(f"job {job_id} has no destination: importer metadata lacks 'deltatable'")
-    if reason == "bad_table":
-        raise ValueError(f"job {job_id} destination {table!r} is not namespace.table")
-    if reason == "missing_columns":
-        cols = sorted({r[0] for r in run.missing_columns.where(F.col("id") == job_id).select("missing_column").collect()})
-        raise ValueError(f"Missing expected columns in the report data: {cols}")
+    if reason != "loadable":
+        lacks = run.missing_columns.where(F.col("id") == job_id).select("missing_column").distinct().collect()
+        detail = f" {sorted(r[0] for r in lacks)}" if lacks else f" (destination {table!r})"
+        raise ValueError(f"job {job_id} can't be loaded: {reason}{detail}")
     start = run.target().where(F.col("table_name") == table)
     units = run.job_units().where(F.col(UNIT) == job_id)
-    out = run.apply(units, target=start, source=run.source.where(F.col(UNIT_JOB) == job_id), label="one_job")
-    store = TableStore(run.spark, f"{run.workspace}/tables", run.spec.schema)
-    store.write(out.rows, [table])
-    return store.read([table])
+    source = run.source_for(units.select(F.col(UNIT).alias("id")), "one_job")
+    out = run.apply(units, target=start, source=source, label="one_job")
+    return run.store.write(out.rows, [table])
 
 
 def import_in_batches(run: ImportRun, period: str = "month") -> DataFrame:
     """Load jobs in shared batches of consecutive arrivals; isolate jobs that fail.
 
     Each batch (jobs whose last delivery falls in one ``period``) is parsed and
-    merged on its own, starting from the previous batch's tables. When a batch
-    raises, it is split in halves by arrival and retried until each failing job
-    stands alone; those jobs are recorded with the error and skipped. The final
-    tables equal loading every job once in arrival order.
+    merged on its own, starting from the previous batch's tables. When a batch fails
+    on its data, it is split in halves by arrival and retried until each failing job
+    stands alone; those jobs are recorded with the error and skipped. Other failures,
+    such as a full disk or a lost executor, end the import. The final tables equal
+    loading every job once in arrival order.
     """
     jobs = run.loadable.withColumn("_batch", F.date_trunc(period, "received_at"))
     batches = [r[0] for r in jobs.select("_batch").distinct().orderBy("_batch").collect()]
@@ -124,14 +146,13 @@ def import_in_batches(run: ImportRun, period: str = "month") -> DataFrame:
     def load(units: DataFrame, tables: DataFrame) -> DataFrame:
         try:
             return attempt(units, tables)
-        except Exception as exc:  # a job's files or rows broke the shared batch
-            ids = [r[0] for r in units.orderBy(SEQ).select(UNIT).collect()]
-            if len(ids) == 1:
-                failures.append((ids[0], str(exc).splitlines()[0][:500]))
+        except DATA_ERRORS as exc:
+            if units.count() == 1:
+                failures.append((units.first()[UNIT], str(exc)))
                 return tables
-            half = len(ids) // 2
-            first = units.where(F.col(UNIT).isin(ids[:half]))
-            rest = units.where(F.col(UNIT).isin(ids[half:]))
+            place = F.percent_rank().over(Window.orderBy(SEQ, UNIT))
+            half = materialize(units.withColumn("_later", place > 0.5), f"{run.workspace}/batch{step}/halves")
+            first, rest = (half.where(c).drop("_later") for c in ("not _later", "_later"))
             return load(rest, load(first, tables))
 
     for b in batches:
@@ -139,16 +160,66 @@ def import_in_batches(run: ImportRun, period: str = "month") -> DataFrame:
         tables = load(units, tables)
     if failures:
         run.spark.createDataFrame(failures, "id string, reason string").write.parquet(f"{run.workspace}/failed_jobs")
-    store = TableStore(run.spark, f"{run.workspace}/tables", run.spec.schema)
-    names = run.target().select("table_name").union(run.loadable.select("table_name")).distinct()
-    store.write(tables, [r[0] for r in names.collect()])
-    return store.read()
+    names = [r[0] for r in run.loadable.select("table_name").distinct().collect()]
+    loaded = run.spark.createDataFrame([(n,) for n in names], "table_name string")
+    written = run.store.write(tables.join(loaded, "table_name", "left_semi"), names)
+    return written.unionByName(run.target().join(loaded, "table_name", "left_anti"))
+
+
+def import_on_schedule(inputs: Inputs, scope: str = "", period: str = "month") -> DataFrame:
+    """Separate runs, each over the deliveries of one UTC ``period``, on the tables of the one before.
+
+    The current rows are stored first; every run then finds its destinations in the catalog
+    and applies each job delivered in its period once, in order of the last such delivery.
+    Each run lists the deliveries it has done in its workspace and records rejected jobs.
+    """
+    first = ImportRun(inputs, scope=scope)
+    names = {r[0] for r in first.target().select("table_name").distinct().collect()}
+    first.store.write(first.target(), list(names))
+    events = inputs.events.withColumn("_period", F.trunc(utc_date("received_at"), period))
+    for (start,) in events.select("_period").distinct().orderBy("_period").collect():
+        part = events.where(F.col("_period") == F.lit(start)).drop("_period")
+        run = ImportRun(replace(inputs, events=part, current=None), scope=scope)
+        import_once_per_job(run)
+        part.select("delivery_id").distinct().write.parquet(f"{run.workspace}/done_deliveries")
+        names |= {r[0] for r in run.loadable.select("table_name").distinct().collect()}
+    return first.store.read(list(names))
+
+
+def retract_digest(inputs: Inputs, digest: str | None = None, scope: str = "") -> DataFrame:
+    """The tables as if no job of one image version had ever been delivered.
+
+    Without ``digest``, the version with the second most loadable jobs is taken (ties to the
+    smaller digest). The retracted jobs are listed in the run's workspace.
+    """
+    run = ImportRun(inputs, scope=scope)
+    jobs = latest_delivery_per_job(inputs.events).select("id", "image_digest")
+    if digest is None:
+        ranked = jobs.join(run.loadable.select("id"), "id").groupBy("image_digest").count().orderBy(F.desc("count"), "image_digest").take(2)
+        digest = ranked[1]["image_digest"] if len(ranked) > 1 else None
+    gone = materialize(jobs.where(F.col("image_digest") == digest).select("id"), f"{run.workspace}/retracted_jobs")
+    left = inputs.events.join(gone, "id", "left_anti")
+    return import_once_per_job(ImportRun(replace(inputs, events=left), scope=scope))[0]
+
+
+def link_quality_to_taxa(quality: DataFrame, taxa: DataFrame) -> DataFrame:
+    """Quality and taxon rows of the same genome of one user, and those without a counterpart."""
+    owner = F.substring_index("table_name", ".", 1)
+    q = quality.select(
+        owner.alias("namespace"), F.col("Name").alias("genome"), F.col("cts_job_id").alias("quality_job"),
+        "Completeness", "Contamination", "Genome_Size", "GC_Content",
+    )
+    t = taxa.select(owner.alias("namespace"), "genome", F.col("cts_job_id").alias("taxon_job"), "lineage", "closest_ref", "ani")
+    return q.join(t, ["namespace", "genome"], "full").select(
+        "namespace", "genome", "quality_job", "taxon_job", "Completeness", "Contamination", "Genome_Size", "GC_Content",
+        "lineage", "closest_ref", "ani",
+    )
 
 
 # ---- reports ------------------------------------------------------------------------
 def _spec_outcomes(run: ImportRun) -> DataFrame:
     """(id, status, rows) for the jobs routed to one importer."""
-    _, out = import_once_per_job(run, empty_start=run.spec.name != QUALITY_SPEC.name)
+    out = merge_once_per_job(run, empty_start=run.spec.name != QUALITY_SPEC.name)
     applied = out.units.select(F.col(UNIT_JOB).alias("id"), "applied")
     counts = run.source.groupBy(F.col(UNIT_JOB).alias("id")).agg(F.count(F.lit(1)).alias("_n"))
     j = run.job_status.join(applied, "id", "left").join(counts, "id", "left")
@@ -166,11 +237,8 @@ def job_outcomes(inputs: Inputs, spec_lookup) -> DataFrame:
     """For every job: importer, destination, and 'loaded' or the first reason it was not."""
     quality = ImportRun(inputs, QUALITY_SPEC)
     per_spec = _spec_outcomes(quality)
-    try:
-        tax_spec = spec_lookup(inputs.importers, "taxcall")
-        per_spec = per_spec.unionByName(_spec_outcomes(ImportRun(inputs, tax_spec)))
-    except ValueError:
-        pass
+    if not inputs.importers.where("name = 'taxcall'").isEmpty():
+        per_spec = per_spec.unionByName(_spec_outcomes(ImportRun(inputs, spec_lookup(inputs.importers, "taxcall"))))
     return _outcome_rows(quality.routes, per_spec)
 
 
@@ -193,10 +261,15 @@ def _outcome_rows(routes: DataFrame, per_spec: DataFrame) -> DataFrame:
     )
 
 
+def utc_date(instant: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int"))
+
+
 def volume_daily(inputs: Inputs, outcomes: DataFrame) -> DataFrame:
     """Per (UTC day of last delivery, namespace_prefix): jobs, loaded, rejected, rows."""
     q = outcomes.where(F.col("importer") == QUALITY_SPEC.name)
-    return q.groupBy(F.to_date("received_at").alias("day"), "namespace_prefix").agg(
+    return q.groupBy(utc_date("received_at").alias("day"), "namespace_prefix").agg(
         F.count_distinct("id").alias("jobs"),
         F.sum((F.col("status") == "loaded").cast("bigint")).alias("loaded"),
         F.sum((F.col("status") != "loaded").cast("bigint")).alias("rejected"),
@@ -206,7 +279,8 @@ def volume_daily(inputs: Inputs, outcomes: DataFrame) -> DataFrame:
 
 def reconcile(run: ImportRun) -> DataFrame:
     """Per loadable job: rows supplied, rows of it in the tables afterwards, status."""
-    rows, out = import_once_per_job(run)
+    out = merge_once_per_job(run)
+    rows = out.rows
     supplied = run.source.groupBy(F.col(UNIT_JOB).alias("id")).agg(F.count(F.lit(1)).alias("source_rows"))
     now = rows.groupBy(F.col("cts_job_id").alias("id")).agg(F.count(F.lit(1)).alias("rows_now"))
     units = out.units.select(F.col(UNIT_JOB).alias("id"), "table_name", "applied")
@@ -237,12 +311,10 @@ def ensure_tables(run: ImportRun) -> DataFrame:
     Existing tables are registered with their rows; missing namespaces and empty
     typed tables are created. Output: table_name, created, row_count.
     """
-    store = TableStore(run.spark, f"{run.workspace}/tables", run.spec.schema)
     current = run.target()
     existing = current.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
-    store.write(current, [r[0] for r in existing.select("table_name").collect()])
-    needed = [r[0] for r in needed_tables(run).collect()]
-    created = store.ensure(needed)
+    run.store.write(current, [r[0] for r in existing.select("table_name").collect()])
+    created = run.store.ensure([r[0] for r in needed_tables(run).collect()])
     made = run.spark.createDataFrame([(n,) for n in created], "table_name string")
     return existing.select("table_name", F.lit(False).alias("created"), F.col("row_count").cast("bigint")).unionByName(
         made.select("table_name", F.lit(True).alias("created"), F.lit(0).cast("bigint").alias("row_count"))
@@ -257,7 +329,8 @@ def merge_metrics(run: ImportRun) -> DataFrame:
     by its first applied job and replaced by every later one. NULL-key rows are
     inserted by every applied job.
     """
-    rows, out = import_once_per_job(run)
+    out = merge_once_per_job(run)
+    rows = out.rows
     ks = out.key_stats
     per_key = ks.select(
         "table_name",
@@ -315,7 +388,7 @@ def lineage_summary(rows: DataFrame, events: DataFrame) -> DataFrame:
 
 def stale_overwrites(run: ImportRun) -> DataFrame:
     """Keys whose winning (latest-arriving) job completed before another job reporting them."""
-    _, out = import_once_per_job(run)
+    out = merge_once_per_job(run)
     ok_jobs = out.units.where("applied").select(F.col(UNIT_JOB).alias("cts_job_id"))
     keys = (
         run.source.where(F.col("Name").isNotNull())

@@ -9,6 +9,8 @@ cluster's shared checkpoint directory and return the rows read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,11 @@ from reportflow.operators.lineage import stamp_lineage as _stamp
 from reportflow.operators.merge import last_job_per_key, merge_conflicts as _conflicts
 from reportflow.operators.merge import merge_on_completeness, merge_tables
 from reportflow.operators.sequence import SEQ, UNIT_JOB
-from reportflow.plans.imports import ImportRun, import_once_per_job
+from reportflow.plans.imports import ImportRun, import_once_per_job, merge_once_per_job
 from reportflow.plans.inputs import Inputs
 from reportflow.plans import outcomes
 from reportflow.sources.events import latest_delivery_per_job as _latest
 from reportflow.sources.reports import report_files, scan_reports
-from reportflow.sources.tables import TableStore
 from reportflow.spec import QUALITY_SPEC, ReportSpec, table_schema
 
 TABLE_COLUMNS = [f.name for f in table_schema(QUALITY_SPEC).fields]
@@ -37,8 +38,13 @@ def _inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs.load(spark, folder)
 
 
+def trial_scope() -> str:
+    """Namespace prefix for one run over a folder, apart from the tables users read."""
+    return f"run_{uuid.uuid4().hex[:12]}_"
+
+
 def _run(spark: SparkSession, folder: str, spec: ReportSpec = QUALITY_SPEC) -> ImportRun:
-    return ImportRun(_inputs(spark, folder), spec)
+    return ImportRun(_inputs(spark, folder), spec, scope=trial_scope())
 
 
 def registry_spec(importers: DataFrame, name: str) -> ReportSpec:
@@ -303,11 +309,26 @@ def import_with_spec(spark: SparkSession, folder: str) -> DataFrame:
     """Load taxon summaries driven by the registry spec: suffix, separator, schema, key, mode."""
     i = _inputs(spark, folder)
     spec = registry_spec(i.importers, "taxcall")
-    r = ImportRun(i, spec)
+    r = ImportRun(i, spec, scope=trial_scope())
     rows, _ = import_once_per_job(r, empty_start=True)
     return rows.select("table_name", *spec.columns)
 
 
+def import_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Import month by month, each run merging new deliveries into the tables of the last."""
+    return outcomes.import_on_schedule(_inputs(spark, folder), trial_scope()).select(*TABLE_COLUMNS)
+
+
+def retract_image_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Take back all that one image version loaded and restore what other jobs had supplied."""
+    return outcomes.retract_digest(_inputs(spark, folder), scope=trial_scope()).select(*TABLE_COLUMNS)
+
+
+def link_quality_to_taxa(spark: SparkSession, folder: str) -> DataFrame:
+    """Imported genome quality beside the taxon calls for the same genomes of each user."""
+    return outcomes.link_quality_to_taxa(import_quality_reports(spark, folder), import_with_spec(spark, folder))
+
+
 def quarantine_import(spark: SparkSession, folder: str) -> DataFrame:
     """Import quality reports, holding rows that fail validation in a quarantine table."""
     r = _run(spark, folder)
@@ -353,28 +374,27 @@ def merge_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def lineage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Which jobs the rows of each destination came from after an import."""
     r = _run(spark, folder)
-    rows, _ = import_once_per_job(r)
-    return outcomes.lineage_summary(rows, r.inputs.events)
+    return outcomes.lineage_summary(merge_once_per_job(r).rows, r.inputs.events)
 
 
 def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct genomes per destination after an import."""
-    rows, _ = import_once_per_job(_run(spark, folder))
+    rows = merge_once_per_job(_run(spark, folder)).rows
     return rows.groupBy("table_name").agg(F.approx_count_distinct("Name", 0.01).cast("bigint").alias("names"))
 
 
 def diff_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Destination tables before and after an import, compared by table and Name."""
     r = _run(spark, folder)
-    after, _ = import_once_per_job(r)
+    after = merge_once_per_job(r).rows
     return _diff(r.target().select(*TABLE_COLUMNS), after.select(*TABLE_COLUMNS))
 
 
 def replay_safety_check(spark: SparkSession, folder: str) -> DataFrame:
     """Tables loaded once per job against tables loaded from every delivery."""
-    once, _ = import_once_per_job(_run(spark, folder))
-    replay = replay_import(spark, folder)
-    return _diff(once.select(*TABLE_COLUMNS), replay)
+    r = _run(spark, folder)
+    replayed = r.apply(r.delivery_units(), label="replay").rows
+    return _diff(merge_once_per_job(r).rows.select(*TABLE_COLUMNS), replayed.select(*TABLE_COLUMNS))
 
 
 def stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,11 +403,11 @@ def stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- tables -------------------------------------------------------------------------
-def _seed(r: ImportRun, label: str = "tables") -> TableStore:
-    store = TableStore(r.spark, f"{r.workspace}/{label}", QUALITY_SPEC.schema)
+def _seed(r: ImportRun) -> list[str]:
+    """Store the current rows as tables; returns their names."""
     names = [x[0] for x in r.target().select("table_name").distinct().collect()]
-    store.write(r.target(), names)
-    return store
+    r.store.write(r.target(), names)
+    return names
 
 
 def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,8 +418,7 @@ def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored row of every destination, ordered by table and Name."""
     r = _run(spark, folder)
-    store = _seed(r)
-    return store.read().select(*TABLE_COLUMNS).orderBy(
+    return r.store.read(_seed(r)).select(*TABLE_COLUMNS).orderBy(
         F.col("table_name").asc(), F.col("Name").asc_nulls_first()
     )
 
@@ -407,10 +426,8 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replace each destination's contents with its named rows, as a new version."""
     r = _run(spark, folder)
-    store = _seed(r)
-    names = sorted(store.locations)
-    store.write(r.target().where(F.col("Name").isNotNull()), names)
-    return store.read().select(*TABLE_COLUMNS)
+    names = _seed(r)
+    return r.store.write(r.target().where(F.col("Name").isNotNull()), names).select(*TABLE_COLUMNS)
 
 
 def export_tsv(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Session-level helpers: shared scratch folders, size-checked broadcasts, lineage cuts.
 
 Jobs that iterate or publish tables write intermediate results to a folder under
-the cluster's shared checkpoint directory (``spark.checkpoint.dir``), falling back
-to the warehouse directory, so that a lost executor never loses committed work.
+the cluster's shared checkpoint directory (``spark.checkpoint.dir``), in local mode
+also under the warehouse directory, so that a lost executor never loses committed work.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

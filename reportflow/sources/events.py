@@ -73,10 +73,10 @@ def read_event_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     )
     # Spark refuses queries over raw JSON that reference only the corrupt column,
     # so the split runs over a cached copy.
-    raw = raw.cache()
+    raw = raw.withColumn("source_file", F.input_file_name()).cache()
     good = raw.where(F.col("_corrupt_record").isNull()).select(*EVENT_SCHEMA.fieldNames())
     bad = raw.where(F.col("_corrupt_record").isNotNull()).select(
-        F.col("_corrupt_record").alias("text"), F.input_file_name().alias("source_file")
+        F.col("_corrupt_record").alias("text"), "source_file"
     )
     return good, bad
 

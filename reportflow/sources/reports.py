@@ -49,6 +49,8 @@ def scan_reports(
     """
     columns = columns or spec.report_columns
     carried = [c for c in files.columns if c != "file"]
+    # Other reports' lines go before the joins, not in them.
+    lines = lines.where(F.col("file").endswith(spec.suffix))
     heads = file_headers(lines, spec.separator)
     # Header positions are resolved once per file, in the small per-file table.
     per_file = files.join(heads, "file").select(

@@ -37,13 +37,17 @@ def _check_name(name: str) -> tuple[str, str]:
 
 
 class TableStore:
-    """Catalog tables of one report schema under a shared root folder."""
+    """Catalog tables of one report schema, with new versions written under a shared root.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    ``scope`` goes before every namespace, so that trial runs keep away from the tables
+    that users read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, scope: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.locations: dict[str, str] = {}
+        self.scope = scope
 
     @property
     def frame_schema(self) -> T.StructType:
@@ -57,78 +61,88 @@ class TableStore:
     def _columns_ddl(self) -> str:
         return ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in self.schema.fields)
 
-    def exists(self, name: str) -> bool:
-        return name in self.locations
-
-    def _namespaces(self, names: list[str]) -> None:
-        for ns in sorted({_check_name(n)[0] for n in names}):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
-
-    def _register(self, name: str, loc: str) -> None:
-        """Point the catalog table ``name`` at ``loc``, creating it when absent."""
+    def catalog_name(self, name: str) -> str:
+        """The quoted catalog name of a destination."""
         ns, table = _check_name(name)
-        self._mkdirs(loc)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE `{ns}`.`{table}` SET LOCATION '{loc}'")
-        else:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS `{ns}`.`{table}` ({self._columns_ddl()}) "
-                f"USING parquet OPTIONS (compression 'snappy') LOCATION '{loc}'"
-            )
-        self.locations[name] = loc
-
-    def _register_all(self, pairs: list[tuple[str, str]]) -> None:
-        self._namespaces([n for n, _ in pairs])
+        return f"`{self.scope}{ns}`.`{table}`"
+
+    def _each(self, work, items: list) -> list:
         with ThreadPoolExecutor(_DDL_THREADS) as pool:
-            list(pool.map(lambda p: self._register(*p), pairs))
+            return list(pool.map(work, items))
+
+    def _location(self, name: str) -> str | None:
+        table = self.catalog_name(name)
+        if not self.spark.catalog.tableExists(table):
+            return None
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+        return about.first()["data_type"]
+
+    def find(self, names: list[str]) -> dict[str, str]:
+        """Folders of those of the named tables that exist in the catalog."""
+        names = sorted(set(names))
+        return {n: loc for n, loc in zip(names, self._each(self._location, names)) if loc}
+
+    def _point(self, pairs: list[tuple[str, str]], existing: set[str]) -> None:
+        """Point each table at its folder, creating those not in ``existing``."""
+        for ns in sorted({_check_name(n)[0] for n, _ in pairs if n not in existing}):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.scope}{ns}`")
+
+        def point(pair: tuple[str, str]) -> None:
+            name, loc = pair
+            self._mkdirs(loc)
+            if name in existing:
+                self.spark.sql(f"ALTER TABLE {self.catalog_name(name)} SET LOCATION '{loc}'")
+            else:
+                # Without IF NOT EXISTS: a table made meanwhile by another run is an error, not ours.
+                self.spark.sql(
+                    f"CREATE TABLE {self.catalog_name(name)} ({self._columns_ddl()}) "
+                    f"USING parquet OPTIONS (compression 'snappy') LOCATION '{loc}'"
+                )
+
+        self._each(point, pairs)
 
     def ensure(self, names: list[str]) -> list[str]:
-        """Create the namespace and an empty typed table for every absent name.
+        """Create the namespace and an empty typed table for every name not in the catalog.
 
         Existing tables are left as they are. Returns the names created now.
         """
-        absent = sorted({n for n in names if n not in self.locations})
-        for n in absent:
-            _check_name(n)
-        if not absent:
-            return []
+        absent = sorted(set(names) - self.find(names).keys())
         base = f"{self.root}/empty-{uuid.uuid4().hex[:12]}"
-        self._register_all([(n, f"{base}/{_PARTITION}={n}") for n in absent])
+        self._point([(n, f"{base}/{_PARTITION}={n}") for n in absent], set())
         return absent
 
-    def write(self, rows: DataFrame, names: list[str]) -> str:
-        """Write ``rows`` (table_name plus the schema columns) of tables ``names`` as a new version.
+    def write(self, rows: DataFrame, names: list[str]) -> DataFrame:
+        """Replace the contents of the tables ``names`` by ``rows``, and return these read back.
 
-        Absent tables are created; each named table is pointed at its new folder
-        only after the whole write has succeeded. Returns the version folder.
+        ``rows`` has table_name and the schema's columns, and only rows of these tables.
+        Absent tables are created; each table is pointed at its new folder only after the
+        whole write has succeeded.
         """
         names = sorted(set(names))
         for n in names:
             _check_name(n)
+        if not names:
+            return self.spark.createDataFrame([], self.frame_schema)
         version = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
-        wanted = self.spark.createDataFrame([(n,) for n in names], "table_name string")
         cols = [F.col(f.name) for f in self.frame_schema.fields]
-        # Range-partitioning on (table, first column) keeps each task to a few table folders
-        # while a large table still spreads over many tasks.
+        # Ranges keep each task to a few table folders; the hash splits a value repeated very often.
         (
-            rows.join(F.broadcast(wanted), "table_name", "left_semi")
-            .select(*cols, F.col("table_name").alias(_PARTITION))
-            .repartitionByRange("table_name", self.schema.fields[0].name)
+            rows.select(*cols, F.col("table_name").alias(_PARTITION))
+            .repartitionByRange("table_name", self.schema.fields[0].name, F.xxhash64(*cols))
             .write.partitionBy(_PARTITION)
             .option("compression", "snappy")
             .parquet(version)
         )
-        self._register_all([(n, f"{version}/{_PARTITION}={n}") for n in names])
-        return version
+        self._point([(n, f"{version}/{_PARTITION}={n}") for n in names], set(self.find(names)))
+        return self.spark.read.schema(self.frame_schema).parquet(version).select(*cols)
 
-    def read(self, names: list[str] | None = None) -> DataFrame:
-        """All rows of the named tables (default: every table this store wrote or found)."""
-        names = sorted(self.locations) if names is None else names
-        paths = [self.locations[n] for n in names]
+    def read(self, names: list[str]) -> DataFrame:
+        """All rows of those of the named tables that exist."""
+        paths = self.find(names).values()
         if not paths:
             return self.spark.createDataFrame([], self.frame_schema)
         return self.spark.read.schema(self.frame_schema).parquet(*paths)
 
-    def scan_table(self, name: str) -> DataFrame:
-        """One table by qualified name, rows as stored."""
-        return self.spark.table(name)
+    def scan(self, name: str) -> DataFrame:
+        """One table by its qualified name, rows as stored."""
+        return self.spark.table(self.catalog_name(name)).select(*self.schema.fieldNames())

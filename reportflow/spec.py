@@ -118,7 +118,7 @@ class ReportSpec:
         )
 
 
-# The built-in quality importer: tab-separated CheckM2-style quality reports.
+# The built-in quality importer: tab-separated genome quality reports.
 QUALITY_SPEC = ReportSpec(
     name="qualcheck",
     image="cr.example.net/tasks/qualcheck",
