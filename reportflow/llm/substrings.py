@@ -29,7 +29,7 @@ PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
 # Anchors are told apart by so many bits while they are counted, and mapped to so many bits after.
 COUNTED_BITS, MAPPED_BITS = 40, 28
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -16,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 
 # Words after which a worker's memory starts anew; those of the last one are still at hand.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 200_000
 # New words encoded in one call.
 JOINED_WORDS = 200
 # Texts encoded together, by characters, so that a batch of long texts stays small.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 # A space with white space (or the end) on both sides belongs to a run that must stay whole.
 _UNSAFE = re.compile(r" (?!\S)(?<!\S )")
