@@ -19,13 +19,14 @@ def strip_white_space(c: Column) -> Column:
     return F.when(stripped != "", stripped)
 
 
-def first_control_char(c: Column) -> Column:
+def first_control_char(c: Column, allowed: str = "") -> Column:
     """Zero-based code-point index of the first general-category C character, -1 if none.
 
     Category C covers control, format, surrogate, private-use and unassigned
-    characters; tab and newline count. NULL stays NULL.
+    characters; tab and newline count, characters in ``allowed`` don't. NULL stays NULL.
     """
-    clean_prefix = F.char_length(F.regexp_extract(c, r"^\P{C}*+", 0))
+    harmless = r"\P{C}" + "".join(rf"\x{{{ord(x):x}}}" for x in allowed)
+    clean_prefix = F.char_length(F.regexp_extract(c, rf"^[{harmless}]*+", 0))
     return F.when(c.isNull(), F.lit(None).cast("int")).when(
         clean_prefix == F.char_length(c), F.lit(-1)
     ).otherwise(clean_prefix).cast("int")

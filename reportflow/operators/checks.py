@@ -148,9 +148,10 @@ def lost_casts(stamped: DataFrame, spec: ReportSpec, keep: list[str] | None = No
     return _explode_violations(stamped, keep, items)
 
 
-def validate_report_rows(stamped: DataFrame, spec: ReportSpec) -> DataFrame:
+def validate_report_rows(stamped: DataFrame, spec: ReportSpec, allowed: str = "") -> DataFrame:
     """All row checks in one pass: blank names, size minimums, lost casts, control characters.
 
+    Control characters in ``allowed`` are no violation.
     Output: file, line_no, cts_job_id, column, rule, message.
     """
     keep = ["file", "line_no", "cts_job_id"]
@@ -177,7 +178,7 @@ def validate_report_rows(stamped: DataFrame, spec: ReportSpec) -> DataFrame:
         lost = raw.isNotNull() & F.col(f"_t_{f.name}").isNull()
         items.append(_violation(lost, f.name, "cast", F.concat(F.lit("cannot cast "), raw)))
     for c in ("Name", "Additional_Notes"):
-        pos = first_control_char(F.col(c))
+        pos = first_control_char(F.col(c), allowed)
         items.append(
             _violation(
                 F.coalesce(pos >= 0, F.lit(False)),

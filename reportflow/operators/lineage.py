@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.functions.casts import cast_column
@@ -47,3 +47,24 @@ def conform_to_schema(stamped: DataFrame, spec: ReportSpec, keep: list[str] | No
     keep = ["file", "line_no"] if keep is None else keep
     typed = [cast_column(F.col(f.name), f.dataType).alias(f.name) for f in spec.schema.fields]
     return stamped.select(*keep, *typed)
+
+
+# Ranks of a lineage with the prefixes that mark them.
+RANKS = {"domain": "d__", "phylum": "p__", "class": "c__", "genus": "g__"}
+
+
+def split_lineage(rows: DataFrame) -> DataFrame:
+    """Replace ``lineage`` (``d__Bacteria; p__...``) by a column for each of ``RANKS``.
+
+    Parts end at ``;`` and lose the spaces around them. The first part with a rank's prefix
+    counts; an empty or absent one, and a NULL lineage, give NULL. Other parts are ignored.
+    """
+    parts = F.transform(F.split("lineage", ";"), lambda p: F.btrim(p, F.lit(" ")))
+
+    def rank(prefix: str) -> Column:
+        first = F.get(F.filter(parts, lambda p: p.startswith(prefix)), F.lit(0))
+        return F.nullif(F.substring(first, len(prefix) + 1, 1 << 30), F.lit(""))
+
+    others = rows.columns
+    at = others.index("lineage")
+    return rows.select(*others[:at], *(rank(p).alias(r) for r, p in RANKS.items()), *others[at + 1 :])

@@ -9,6 +9,8 @@ only in the merge units they apply and in the key and mode of the merge.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -26,14 +28,28 @@ from reportflow.spec import LINEAGE_COLUMN, QUALITY_SPEC, ReportSpec
 
 
 class ImportRun:
-    """One import run of a report spec over an event log."""
+    """One import run of a report spec over an event log.
 
-    def __init__(self, inputs: Inputs, spec: ReportSpec = QUALITY_SPEC, workspace: str | None = None, scope: str = ""):
+    ``transform`` changes the typed rows before they are merged. It may add, drop and compute
+    columns, but must keep the merge key and ``cts_job_id``; tables get the schema it returns.
+    """
+
+    def __init__(
+        self,
+        inputs: Inputs,
+        spec: ReportSpec = QUALITY_SPEC,
+        workspace: str | None = None,
+        scope: str = "",
+        transform: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.inputs = inputs
         self.spark = inputs.spark
         self.spec = spec
         self.workspace = workspace or new_workspace(self.spark, spec.name)
-        self.store = TableStore(self.spark, f"{self.workspace}/tables", spec.schema, scope)
+        self.transform = transform or (lambda rows: rows)
+        # The spec as its tables have it; ``spec`` itself describes the report files.
+        self.table = replace(spec, schema=self.transform(self.spark.createDataFrame([], spec.schema)).schema)
+        self.store = TableStore(self.spark, f"{self.workspace}/tables", self.table.schema, scope)
 
     # ---- per-job facts -------------------------------------------------------------
     @cached_property
@@ -91,7 +107,7 @@ class ImportRun:
         return j.cache()
 
     # ---- rows --------------------------------------------------------------------
-    def _raw_rows(self, jobs: DataFrame | None = None) -> DataFrame:
+    def raw_rows(self, jobs: DataFrame | None = None) -> DataFrame:
         """Text report rows of the loadable jobs, optionally only of ``jobs`` (an id column)."""
         loadable = self.loadable
         if jobs is not None:
@@ -104,12 +120,11 @@ class ImportRun:
     @cached_property
     def raw_source(self) -> DataFrame:
         """Report rows of every loadable job as text: file, line_no, cts_job_id, table_name, _seq, columns."""
-        return self._raw_rows().cache()
+        return self.raw_rows().cache()
 
     def _conform(self, raw: DataFrame) -> DataFrame:
-        return conform_to_schema(raw, self.spec, keep=["file", "line_no", "table_name", SEQ]).withColumn(
-            UNIT_JOB, F.col(LINEAGE_COLUMN)
-        )
+        typed = conform_to_schema(raw, self.spec, keep=["file", "line_no", "table_name", SEQ])
+        return self.transform(typed).withColumn(UNIT_JOB, F.col(LINEAGE_COLUMN))
 
     @cached_property
     def source(self) -> DataFrame:
@@ -121,7 +136,7 @@ class ImportRun:
 
     def source_for(self, jobs: DataFrame, label: str) -> DataFrame:
         """Typed rows of only the given jobs (an ``id`` column), parsed afresh."""
-        return materialize(self._conform(self._raw_rows(jobs)), f"{self.workspace}/{label}/source")
+        return materialize(self._conform(self.raw_rows(jobs)), f"{self.workspace}/{label}/source")
 
     def target(self, empty: bool = False) -> DataFrame:
         """Starting tables: the given rows, else what the catalog holds (none when rebuilding)."""
@@ -129,12 +144,12 @@ class ImportRun:
             return self.spark.createDataFrame([], self._frame_schema())
         if self.inputs.current is None:
             return self.store.read([r[0] for r in self.loadable.select("table_name").distinct().collect()])
-        return self.inputs.current.select("table_name", *self.spec.columns)
+        return self.inputs.current.select("table_name", *self.table.columns)
 
     def _frame_schema(self):
         from reportflow.spec import table_schema
 
-        return table_schema(self.spec)
+        return table_schema(self.table)
 
     # ---- units -------------------------------------------------------------------
     def job_units(self) -> DataFrame:
@@ -168,11 +183,11 @@ class ImportRun:
         src = self.source if source is None else source
         tgt = self.target() if target is None else target
         return apply_units(
-            src.select("table_name", UNIT_JOB, *self.spec.columns),
+            src.select("table_name", UNIT_JOB, *self.table.columns),
             tgt,
             units,
             key,
-            self.spec.columns,
+            self.table.columns,
             f"{self.workspace}/{label}",
             update=update,
         )

@@ -84,11 +84,41 @@ def quarantine_import(run: ImportRun) -> DataFrame:
     return run.publish(out)
 
 
-def import_one_job(run: ImportRun, job_id: str | None = None) -> DataFrame:
+# Zero-width spaces come with names copied from web pages and do no harm.
+ALLOWED_CONTROL = "\u200b"
+
+
+def strict_import(run: ImportRun, allowed: str = ALLOWED_CONTROL) -> DataFrame:
+    """Import only jobs whose rows all pass every report-row check; report on each job.
+
+    A job with a violation is refused whole before anything of it is written; the others
+    merge in order of their last delivery. Control characters in ``allowed`` are accepted.
+    Returns id, table_name, status ('refused', 'conflict' or 'loaded'), the number of
+    ``violations``, one ``message`` and ``rows_now``, the job's rows in the tables at the end.
+    """
+    found = validate_report_rows(run.raw_source, run.spec, allowed).groupBy(F.col("cts_job_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("violations"), F.max(F.struct("rule", "message")).getField("message").alias("message")
+    )
+    found = materialize(found, f"{run.workspace}/refused_jobs")
+    passed = run.job_units().join(found.select(F.col("id").alias(UNIT)), UNIT, "left_anti")
+    out = run.apply(passed, label="strict")
+    tables = run.publish(out)
+    now = tables.groupBy(F.col("cts_job_id").alias("id")).agg(F.count(F.lit(1)).alias("rows_now"))
+    applied = out.units.select(F.col(UNIT).alias("id"), "applied")
+    jobs = run.loadable.select("id", "table_name").join(found, "id", "left").join(applied, "id", "left").join(now, "id", "left")
+    status = F.when(F.col("violations") > 0, "refused").when(F.col("applied"), "loaded").otherwise("conflict")
+    return jobs.select(
+        "id", "table_name", status.alias("status"), F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
+        "message", F.coalesce("rows_now", F.lit(0)).cast("bigint").alias("rows_now"),
+    )
+
+
+def import_one_job(run: ImportRun, job_id: str | None = None, strict: bool = False) -> DataFrame:
     """Load one job into its destination, as the per-event host calls the importer.
 
     Without ``job_id`` the loadable job with the most report rows is taken (ties to
-    the smallest id). A job that cannot load raises ValueError with the reason.
+    the smallest id). A job that cannot load raises ValueError with the reason; with
+    ``strict``, so does one with a row that fails a check, before anything is written.
     """
     if job_id is None:
         # Lines are counted, not parsed: every line but the header that isn't empty is a row.
@@ -115,6 +145,10 @@ def import_one_job(run: ImportRun, job_id: str | None = None) -> DataFrame:
         raise ValueError(f"job {job_id} can't be loaded: {reason}{detail}")
     start = run.target().where(F.col("table_name") == table)
     units = run.job_units().where(F.col(UNIT) == job_id)
+    if strict:
+        wrong = validate_report_rows(run.raw_rows(units.select(F.col(UNIT).alias("id"))), run.spec, ALLOWED_CONTROL).first()
+        if wrong:
+            raise ValueError(f"job {job_id} refused: {wrong['file']} line {wrong['line_no']}: {wrong['message']}")
     source = run.source_for(units.select(F.col(UNIT).alias("id")), "one_job")
     out = run.apply(units, target=start, source=source, label="one_job")
     return run.store.write(out.rows, [table])
@@ -375,6 +409,29 @@ def merge_metrics(run: ImportRun) -> DataFrame:
     )
 
 
+def table_growth(run: ImportRun) -> DataFrame:
+    """Rows per destination on each UTC day of last delivery with an applied job.
+
+    Rows are added by NULL keys of every applied job and, for a key that the table lacked,
+    by the first applied job that has it; all else replaces. So the tables of past days
+    follow from the aggregates of one merge. Returns table_name, day, jobs, rows_added, rows.
+    """
+    out = merge_once_per_job(run)
+    day = utc_date(f"{SEQ}.received_at").alias("day")
+    jobs = out.units.where("applied").select("table_name", F.col(UNIT_JOB).alias("job"), day)
+    new = out.key_stats.where("g = 0").groupBy("table_name", F.col("first_job").alias("job")).agg(F.sum("c_first").alias("n"))
+    unnamed = run.source.where(" or ".join(f"`{k}` is null" for k in run.spec.key)).groupBy("table_name", F.col(UNIT_JOB).alias("job")).agg(F.count(F.lit(1)).alias("n"))
+    added = new.unionByName(unnamed).groupBy("table_name", "job").agg(F.sum("n").alias("n"))
+    days = jobs.join(added, ["table_name", "job"], "left").groupBy("table_name", "day").agg(
+        F.count(F.lit(1)).alias("jobs"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_added")
+    )
+    before = run.target().groupBy("table_name").agg(F.count(F.lit(1)).alias("before"))
+    so_far = F.sum("rows_added").over(Window.partitionBy("table_name").orderBy("day"))
+    return days.join(before, "table_name", "left").select(
+        "table_name", "day", "jobs", "rows_added", (so_far + F.coalesce("before", F.lit(0))).alias("rows")
+    )
+
+
 def lineage_summary(rows: DataFrame, events: DataFrame) -> DataFrame:
     """Per (table, job id): rows, distinct names, and whether the job is in the event log."""
     ids = events.select(F.col("id").alias("cts_job_id")).distinct().withColumn("_now", F.lit(True))

@@ -10,6 +10,7 @@ cluster's shared checkpoint directory and return the rows read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from reportflow.operators.compare import diff_tables as _diff
 from reportflow.operators.jobs import resolve_target_table as _resolve
 from reportflow.operators.jobs import route_by_digest as _by_digest
 from reportflow.operators.lineage import conform_to_schema as _conform
-from reportflow.operators.lineage import stamp_lineage as _stamp
+from reportflow.operators.lineage import split_lineage, stamp_lineage as _stamp
 from reportflow.operators.merge import last_job_per_key, merge_conflicts as _conflicts
 from reportflow.operators.merge import merge_on_completeness, merge_tables
 from reportflow.operators.sequence import SEQ, UNIT_JOB
@@ -314,6 +315,19 @@ def import_with_spec(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("table_name", *spec.columns)
 
 
+def import_taxon_ranks(spark: SparkSession, folder: str, transform: Callable[[DataFrame], DataFrame] = split_lineage) -> DataFrame:
+    """Load taxon summaries through a row transformation; by default lineages are split into ranks."""
+    i = _inputs(spark, folder)
+    r = ImportRun(i, registry_spec(i.importers, "taxcall"), scope=trial_scope(), transform=transform)
+    rows, _ = import_once_per_job(r, empty_start=True)
+    return rows.select("table_name", *r.table.columns)
+
+
+def strict_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Import quality jobs whose rows all pass the checks; say what became of each job."""
+    return outcomes.strict_import(_run(spark, folder))
+
+
 def import_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
     """Import month by month, each run merging new deliveries into the tables of the last."""
     return outcomes.import_on_schedule(_inputs(spark, folder), trial_scope()).select(*TABLE_COLUMNS)
@@ -397,6 +411,11 @@ def replay_safety_check(spark: SparkSession, folder: str) -> DataFrame:
     return _diff(merge_once_per_job(r).rows.select(*TABLE_COLUMNS), replayed.select(*TABLE_COLUMNS))
 
 
+def table_growth_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each destination after each day of an import."""
+    return outcomes.table_growth(_run(spark, folder))
+
+
 def stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
     """Genomes whose loaded values come from an older job than another that reported them."""
     return outcomes.stale_overwrites(_run(spark, folder))

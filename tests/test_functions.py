@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force import to_float, to_int, unwrap
+from reportflow.operators.lineage import split_lineage
 from reportflow.functions.casts import float_from_text, int_from_text
 from reportflow.functions.text import clean_cell, first_control_char, has_zone_designator, split_cells, strip_white_space
 
@@ -81,3 +82,17 @@ def test_csv_split_keeps_quoted_separators(spark):
     df = spark.createDataFrame([('g1,"a,b",,"x ""y"""',)], "v string")
     cells = df.select(F.transform(split_cells(F.col("v"), ",", True), clean_cell)).first()[0]
     assert cells == ["g1", "a,b", None, 'x "y"']
+
+
+def test_split_lineage(spark):
+    """Lineages made up for this test: spaces, repeated, empty and unknown parts."""
+    cases = {
+        "d__Bacteria; p__Firmi cutes ;c__; g__A;g__B": ("Bacteria", "Firmi cutes", None, "A"),
+        "x__q;D__no;p__": (None, None, None, None),
+        "": (None, None, None, None),
+        None: (None, None, None, None),
+    }
+    rows = spark.createDataFrame([(i, x, "z") for i, x in enumerate(cases)], "i int, lineage string, note string")
+    got = split_lineage(rows).orderBy("i")
+    assert got.columns == ["i", "domain", "phylum", "class", "genus", "note"]
+    assert [tuple(r)[1:5] for r in got.collect()] == list(cases.values())

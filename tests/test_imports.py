@@ -1,11 +1,16 @@
 """Import jobs against the one-job-at-a-time model, on the smallest tables and the odd copy."""
 
+import unicodedata
 from collections import Counter
 
 import pytest
 
 import brute_force as bf
 from reportflow import queries
+from reportflow.operators.checks import SIZE_COLUMNS
+from reportflow.plans import outcomes
+from reportflow.plans.imports import ImportRun
+from reportflow.plans.inputs import Inputs
 
 
 def _compare(model_tables, df):
@@ -58,6 +63,61 @@ def test_reconcile_and_metrics_laws(spark, folder):
         assert r["rows_after"] == r["rows_before"] + r["inserted"]
 
 
+def test_table_growth_daily(spark, folder, model):
+    """Row counts after each day's jobs, applied one by one."""
+    tables, want = model.tables(), {}
+    for job in model.loadable():
+        name, day = model.route[job]["table"], model.last[job]["received_at"].date()
+        before = len(tables[name])
+        if model.apply(tables, name, model.source(job)) == "applied":
+            jobs, added, _ = want.get((name, day), (0, 0, 0))
+            want[name, day] = jobs + 1, added + len(tables[name]) - before, len(tables[name])
+    got = {(r["table_name"], r["day"]): (r["jobs"], r["rows_added"], r["rows"]) for r in queries.table_growth_daily(spark, folder).collect()}
+    assert got == want
+
+
+def violations(model, job):
+    """Broken row checks of a job, counted in plain Python; zero-width spaces are allowed."""
+    count = 0
+    for file in model.selected[job]:
+        for raw in model.parse(file)[1] if model.file_job.get(file) == job else []:
+            count += not (raw["Name"] or "").strip()
+            count += sum((bf.to_int(raw[c]) or 0) < 1 for c in SIZE_COLUMNS)
+            count += sum(raw[c] is not None and bf.to_int(raw[c]) is None for c in bf.INT_COLS)
+            count += sum(raw[c] is not None and bf.to_float(raw[c]) is None for c in bf.FLOAT_COLS)
+            for c in ("Name", "Additional_Notes"):
+                count += any(unicodedata.category(x)[0] == "C" and x != "\u200b" for x in raw[c] or "")
+    return count
+
+
+def test_strict_import(spark, folder, model):
+    tables, want = model.tables(), {}
+    for job in model.loadable():
+        name, wrong = model.route[job]["table"], violations(model, job)
+        status = "refused" if wrong else model.apply(tables, name, model.source(job)).replace("applied", "loaded")
+        want[job] = name, status, wrong
+    now = Counter(r["cts_job_id"] for rows in tables.values() for r in rows)
+    got = {r["id"]: r for r in queries.strict_import(spark, folder).collect()}
+    assert {j: (r["table_name"], r["status"], r["violations"]) for j, r in got.items()} == want
+    assert all(r["rows_now"] == now[j] and (r["message"] is None) == (r["violations"] == 0) for j, r in got.items())
+
+
+def test_strict_import_of_one_job_raises(spark, folder, model):
+    job = next(j for j in model.loadable() if violations(model, j))
+    run = ImportRun(Inputs.load(spark, folder), scope="strict_one_")
+    with pytest.raises(ValueError, match=f"{job} refused"):
+        outcomes.import_one_job(run, job, strict=True)
+
+
+def test_taxon_ranks(spark, folder):
+    """Besides the lineage, rows are those of the plain import."""
+    ranked, plain = queries.import_taxon_ranks(spark, folder), queries.import_with_spec(spark, folder)
+    assert ranked.columns[3:7] == ["domain", "phylum", "class", "genus"]
+    rows = [Counter(bf.canonical([tuple(r) for r in d.collect()])) for d in (ranked.drop(*ranked.columns[3:7]), plain.drop("lineage"))]
+    assert rows[0] == rows[1] and rows[0]
+    assert ranked.where("domain is not null").count() == plain.where("lineage rlike '(^|;) *d__ *[^; ]'").count()
+
+
 def test_export_round_trip(spark, folder):
     from pyspark.sql import functions as F
 
