@@ -3,8 +3,9 @@
 Labelled pages give each host a count of bad outcomes. Small counts say little, so a host's
 rate is drawn towards that of its registered domain, the domain's towards its suffix's, and
 the suffix's towards the overall rate. How strongly is itself estimated from how much the
-groups of a level differ (empirical Bayes with beta-binomial counts). A host is blocked when
-even the lower bound of its bad rate is above a limit.
+groups of a level differ (empirical Bayes with beta-binomial counts). A host without labelled
+pages has its domain's rate, or its suffix's. A host is blocked when even the lower bound of
+its bad rate is above a limit; the bound allows for how little is known of the levels above.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reportflow.runtime import materialize, new_workspace
+
 # Suffixes of two labels under which domains are registered.
 TWO_PART_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "gov.uk", "org.uk")
 LIMIT = 0.25
@@ -57,38 +60,44 @@ def _groups(host: Column) -> tuple[Column, Column]:
 
 
 def _shrunk(counts: DataFrame, key: str, parents: DataFrame | float, parent: str | None) -> DataFrame:
-    """Posterior ``mean`` and ``size`` (pseudo-counts) of each group of one level."""
+    """Posterior ``mean`` and ``variance`` of each group of one level.
+
+    Groups without labelled pages have the mean of their parent.
+    """
     level = counts.groupBy(key, *([parent] if parent else [])).agg(F.sum("bad").alias("bad"), F.sum("seen").alias("seen"))
     if parent:
-        level = level.join(parents.select(parent, F.col("mean").alias("prior")), parent)
+        level = level.join(parents.select(parent, F.col("mean").alias("prior"), F.col("variance").alias("doubt")), parent)
     else:
-        level = level.withColumn("prior", F.lit(parents))
+        # Nothing is known of groups without labels here, so they and all below them are left out.
+        level = level.where("seen > 0").withColumns({"prior": F.lit(parents), "doubt": F.lit(0.0)})
     # Excess of the groups' spread over that of chance alone, as a correlation within groups.
     spread = F.col("seen") * F.pow(F.col("bad") / F.col("seen") - F.col("prior"), 2) / (F.col("prior") * (1 - F.col("prior")))
-    excess, pairs = level.agg(F.sum(spread - 1), F.sum(F.col("seen") - 1)).first()
+    excess, pairs = level.where("seen > 0").agg(F.sum(spread - 1), F.sum(F.col("seen") - 1)).first()
     within = min(max((excess or 0.0) / pairs if pairs else 0.0, 0.001), 0.9)
     strength = 1 / within - 1
     size = F.col("seen") + strength
-    return level.select(key, ((F.col("bad") + strength * F.col("prior")) / size).alias("mean"), size.alias("size"))
+    mean = (F.col("bad") + strength * F.col("prior")) / size
+    # The parent's rate is an estimate too; its variance counts as far as its rate does.
+    variance = mean * (1 - mean) / (size + 1) + F.pow(strength / size, 2) * F.col("doubt")
+    return level.select(key, mean.alias("mean"), variance.alias("variance"))
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Posterior bad rate of every host in ``outcomes`` (``host``, ``bad`` as boolean).
 
-    Returns ``host``, ``mean`` and ``lower``, the mean less 1.645 standard deviations. Rows
-    with an empty or NULL host or a NULL outcome are left out.
+    A NULL outcome only names a host that is to be rated. Returns ``host``, ``mean`` and
+    ``lower``, the mean less 1.645 standard deviations. Rows with an empty or NULL host are
+    left out, and so are hosts under whose suffix no page has an outcome.
     """
     domain, suffix = _groups(F.col("host"))
-    known = outcomes.where("host <> '' and bad is not null")
-    hosts = known.groupBy("host").agg(F.sum(F.col("bad").cast("bigint")).alias("bad"), F.count("*").alias("seen"))
-    counts = hosts.withColumns({"domain": domain, "suffix": suffix})
+    hosts = outcomes.where("host <> ''").groupBy("host").agg(F.count_if("bad").alias("bad"), F.count("bad").alias("seen"))
+    counts = materialize(hosts.withColumns({"domain": domain, "suffix": suffix}), new_workspace(outcomes.sparkSession, "hosts"))
     bad, seen = counts.agg(F.sum("bad"), F.sum("seen")).first()
     overall = ((bad or 0) + 0.5) / ((seen or 0) + 1)
     suffixes = _shrunk(counts, "suffix", overall, None)
     domains = _shrunk(counts, "domain", suffixes, "suffix")
     rated = _shrunk(counts, "host", domains, "domain")
-    deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("size") + 1))
-    return rated.select("host", "mean", (F.col("mean") - DEVIATIONS * deviation).alias("lower"))
+    return rated.select("host", "mean", (F.col("mean") - DEVIATIONS * F.sqrt("variance")).alias("lower"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = (), limit: float = LIMIT) -> DataFrame:
@@ -96,11 +105,12 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
 
     ``outcomes`` (``page_id``, ``bad``) labels some of the pages. The longest fitting rule
     decides; without one, ``block`` if the lower bound of the host's bad rate is above
-    ``limit``, else ``allow``. Hosts without labelled pages, and urls without a host, are
-    allowed. Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``bad_rate``.
+    ``limit``, else ``allow``. Hosts under whose suffix no page is labelled, and urls without a
+    host, are allowed. Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``bad_rate``.
     """
     split = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    hosts = host_reputation(split.select("page_id", "host").join(outcomes.select("page_id", "bad"), "page_id"))
+    labelled = split.select("page_id", "host").join(outcomes.select("page_id", "bad"), "page_id").select("host", "bad")
+    hosts = host_reputation(labelled.union(split.select("host", F.lit(None).cast("boolean"))))
     own = F.when(F.col("lower") > limit, "block").otherwise("allow")
     judged = split.join(hosts, "host", "left").withColumn("r", matching_rule(F.col("host"), F.col("path"), rules) if rules else F.lit(None).cast("struct<rule:string,verdict:string>"))
     return judged.select(
