@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.runtime import materialize, new_workspace
 
-# Suffixes of two labels under which domains are registered.
+# Suffixes of two labels under which domains are registered, for use without a full list.
 TWO_PART_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "gov.uk", "org.uk")
 LIMIT = 0.25
 DEVIATIONS = 1.645
@@ -49,14 +49,37 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def _groups(host: Column) -> tuple[Column, Column]:
+def read_suffixes(spark: SparkSession, path: str) -> list[str]:
+    """The rules of a file in the format of the Public Suffix List."""
+    rule = F.regexp_extract("value", r"\A\s*(\S*)", 1)
+    return [r[0] for r in spark.read.text(path).select(rule.alias("rule")).where("rule <> '' and rule not like '//%'").distinct().collect()]
+
+
+def _suffix_labels(name: Column, suffixes: Sequence[str]) -> Column:
+    """Number of labels in the longest suffix that a name ends with, 1 if none is listed."""
+    found = F.lit(1)
+    exceptions = [s[1:] for s in suffixes if s.startswith("!")]
+    for n in sorted({s.count(".") + 1 for s in suffixes if "." in s and s[0] != "!"}):
+        rules = [s for s in suffixes if s.count(".") + 1 == n and s[0] != "!"]
+        tail = F.substring_index(name, ".", -n)
+        fits = tail.isin([s for s in rules if s[0] != "*"])
+        if any(s[0] == "*" for s in rules):
+            fits |= F.substring_index(name, ".", 1 - n).isin([s[2:] for s in rules if s[0] == "*"]) & ~tail.isin(exceptions)
+        found = F.when(fits, n).otherwise(found)
+    return found
+
+
+def _groups(host: Column, suffixes: Sequence[str]) -> tuple[Column, Column]:
     """Registered domain and suffix of a host; an address made of numbers is its own domain."""
     name = F.regexp_replace(host, r"\A.*@|:\d*\z|\.\z", "")
-    two = F.substring_index(name, ".", -2)
-    long = two.isin(*TWO_PART_SUFFIXES)
     numeric = name.rlike(r"\A[\d.]+\z|\A\[")
-    suffix = F.when(numeric, "").when(long, two).otherwise(F.substring_index(name, ".", -1))
-    return F.when(numeric, name).when(long, F.substring_index(name, ".", -3)).otherwise(two), suffix
+    labels = F.split(name, r"\.")
+    n = _suffix_labels(name, suffixes)
+
+    def last(count: Column) -> Column:
+        return F.array_join(F.slice(labels, -F.least(count, F.size(labels)), count), ".")
+
+    return F.when(numeric, name).otherwise(last(n + 1)), F.when(numeric, "").otherwise(last(n))
 
 
 def _shrunk(counts: DataFrame, key: str, parents: DataFrame | float, parent: str | None) -> DataFrame:
@@ -82,14 +105,14 @@ def _shrunk(counts: DataFrame, key: str, parents: DataFrame | float, parent: str
     return level.select(key, mean.alias("mean"), variance.alias("variance"))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = TWO_PART_SUFFIXES) -> DataFrame:
     """Posterior bad rate of every host in ``outcomes`` (``host``, ``bad`` as boolean).
 
     A NULL outcome only names a host that is to be rated. Returns ``host``, ``mean`` and
     ``lower``, the mean less 1.645 standard deviations. Rows with an empty or NULL host are
     left out, and so are hosts under whose suffix no page has an outcome.
     """
-    domain, suffix = _groups(F.col("host"))
+    domain, suffix = _groups(F.col("host"), suffixes)
     hosts = outcomes.where("host <> ''").groupBy("host").agg(F.count_if("bad").alias("bad"), F.count("bad").alias("seen"))
     counts = materialize(hosts.withColumns({"domain": domain, "suffix": suffix}), new_workspace(outcomes.sparkSession, "hosts"))
     bad, seen = counts.agg(F.sum("bad"), F.sum("seen")).first()
@@ -100,17 +123,21 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return rated.select("host", "mean", (F.col("mean") - DEVIATIONS * F.sqrt("variance")).alias("lower"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = (), limit: float = LIMIT) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = (), limit: float = LIMIT, suffixes: Sequence[str] = TWO_PART_SUFFIXES
+) -> DataFrame:
     """A verdict for every row of ``pages`` (``page_id``, ``url``).
 
     ``outcomes`` (``page_id``, ``bad``) labels some of the pages. The longest fitting rule
     decides; without one, ``block`` if the lower bound of the host's bad rate is above
     ``limit``, else ``allow``. Hosts under whose suffix no page is labelled, and urls without a
-    host, are allowed. Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``bad_rate``.
+    host, are allowed. ``suffixes`` are those under which domains are registered, as rules of
+    the Public Suffix List (see ``read_suffixes``) spelled like the hosts. Returns ``page_id``,
+    ``host``, ``path``, ``rule``, ``verdict`` and ``bad_rate``.
     """
     split = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labelled = split.select("page_id", "host").join(outcomes.select("page_id", "bad"), "page_id").select("host", "bad")
-    hosts = host_reputation(labelled.union(split.select("host", F.lit(None).cast("boolean"))))
+    hosts = host_reputation(labelled.union(split.select("host", F.lit(None).cast("boolean"))), suffixes)
     own = F.when(F.col("lower") > limit, "block").otherwise("allow")
     judged = split.join(hosts, "host", "left").withColumn("r", matching_rule(F.col("host"), F.col("path"), rules) if rules else F.lit(None).cast("struct<rule:string,verdict:string>"))
     return judged.select(
