@@ -3,19 +3,38 @@
 Every stage gets what the one before it kept, as a table with the columns of ``documents``;
 the last returns the sequences. ``run`` writes each stage's result and reads it back, so a
 lost executor costs one stage's tasks, not the whole run.
+
+Ids may be NULL or repeated. The stages tell documents apart by id and text.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.llm import decontaminate, packing, quality, queries, simhash, substrings
 from reportflow.runtime import materialize, new_workspace, small_side
 
 
+def row_key() -> Column:
+    """Id and text as a key that sorts by id, NULL last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2("text", 256).alias("digest"))
+
+
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``given_id`` for its ``doc_id``, which becomes a number that no other text has.
+
+    The ids stay as they are if they tell all rows apart; new ones keep their order.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("given_id", F.col("doc_id"))
+    keys = docs.select(row_key().alias("key")).distinct().orderBy("key").withColumn("number", F.monotonically_increasing_id())
+    keys = materialize(keys, new_workspace(docs.sparkSession, "ids"))
+    return docs.withColumn("key", row_key()).join(keys, "key").withColumns({"given_id": F.col("doc_id"), "doc_id": F.col("number")}).drop("key", "number")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     model = queries.quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -23,23 +42,26 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    first = simhash.near_duplicates(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group, that with the smallest id."""
+    keyed = docs.withColumn("key", row_key())
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that documents with smaller ids hold; drop documents that lose all words."""
-    cleaned = substrings.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
+    cleaned = substrings.remove_repeats(with_own_ids(docs)).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    changed = cleaned.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
+    changed = cleaned.withColumns({"text": text, "doc_id": F.col("given_id")}).withColumn("n_chars", F.length("text").cast("bigint"))
     return changed.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(small_side(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("key", row_key())
+    leaks = decontaminate.find_leaks(keyed.select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return keyed.join(small_side(leaks.select(F.col("doc_id").alias("key")).distinct()), "key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from reportflow.llm import components, decontaminate, packing, quality, simhash, substrings, token_counts, token_files, tokens
 
 VOCABULARIES = os.environ.get("TOKENIZER_DIR", "")
@@ -187,6 +188,22 @@ def test_leaks_with_edits_and_blocks(spark, docs, none):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == decontaminate.find_leaks(none, benchmark).count() == 0
 
 
+def test_stages_tell_documents_without_own_ids_apart(spark, tmp_path):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("oak", "elm", "ash", "fir", "yew")]
+    shared = " ".join(f"moss{i}" for i in range(20))
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1].upper()), (7, texts[2]), (7, f"{texts[3]} {shared}"), (7, texts[2]), (3, f"{shared} {texts[4]}"), (9, texts[2])]
+    docs = spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, n_chars long")
+    spark.createDataFrame([(1, texts[0])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    found = sorted(((r.doc_id, r.text.lower()) for r in single.collect()), key=str)
+    assert found == sorted([(None, texts[0]), (None, texts[1]), (7, texts[2]), rows[4], rows[6]], key=str)
+    cut = corpus_pipeline.cut_repeated_passages(spark, single, str(tmp_path))
+    found = sorted(((r.doc_id, r.text.lower()) for r in cut.collect()), key=str)
+    assert found == sorted([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), rows[6]], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, cut, str(tmp_path))
+    assert sorted(((r.doc_id, r.text.lower()) for r in clean.collect()), key=str) == [x for x in found if x[1] != texts[0]]
+
+
 def test_quality_model_tells_held_out_junk(spark, docs, none):
     good = lambda: words(random.randint(20, 90))
     junk = lambda: " | ".join(random.choices(WORDS, k=random.randint(20, 90))) + "!!"
