@@ -188,6 +188,22 @@ def test_leaks_with_edits_and_blocks(spark, docs, none):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == decontaminate.find_leaks(none, benchmark).count() == 0
 
 
+def test_leaks_of_parts_and_short_passages(spark):
+    passage = " ".join(f"{a} {b}" for a in ("Seven", "grey", "boats", "left", "the", "old") for b in ("harbour", "before", "first", "light"))
+    replaced = f"{passage[:105]}something else{passage[120:230]}no more{passage[240:]}"
+    held = [
+        (1, f"x {passage[:200]} and then"), (2, replaced), (3, f"{'tree ' * 50}{passage[-100:]}"), (4, passage[30:130].replace("light", "night")), (5, passage[:60]),
+        (6, passage), (7, "In Paris, 42."), (8, "comparison 142 parish"), (9, "“Paris”—42"), (10, "paris"), (11, ""), (12, None), (13, "to be or\nnot to BE?"),
+    ]
+    items = [(1, passage), (2, "Paris"), (3, "42"), (4, "To be or not to be"), (5, " "), (6, "42.")]
+    found = decontaminate.find_leaks(spark.createDataFrame(held, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    pairs = sorted((r.doc_id, r.item_id) for r in found.collect())
+    assert pairs == [(1, 1), (2, 1), (3, 1), (4, 1), (6, 1), (7, 2), (7, 3), (7, 6), (9, 2), (9, 3), (10, 2), (13, 4)]
+    # Every stretch of 100 characters is found, wherever it begins in the passage and in the text.
+    index = decontaminate.PassageIndex([(1, passage.lower().encode())])
+    assert all(index.search(b"-" * (a % 9) + passage.lower().encode()[a : a + 100]) == {1: 0} for a in range(len(passage) - 99))
+
+
 def test_stages_tell_documents_without_own_ids_apart(spark, tmp_path):
     texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("oak", "elm", "ash", "fir", "yew")]
     shared = " ".join(f"moss{i}" for i in range(20))
