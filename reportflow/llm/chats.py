@@ -53,6 +53,11 @@ def reply_steps(messages: DataFrame, path: str) -> list[DataFrame]:
     return steps
 
 
+def _wrapped(messages: DataFrame) -> DataFrame:
+    """``tree_id`` in a struct, which joins find equal to itself even if the id is NULL."""
+    return messages.withColumn("tree_id", F.struct("tree_id"))
+
+
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on each tree's ``branches`` best root-to-leaf paths.
 
@@ -60,8 +65,9 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     A branch's score is the sum of its messages' scores (NULL: 0); ties go to the smaller
     leaf id. Returns ``tree_id``, ``branch`` (from 1), ``message_id`` and ``above``, the
     number of messages between it and the leaf. Messages in or below a circle of replies
-    have no root and are left out.
+    have no root and are left out. Messages whose ``tree_id`` is NULL are one tree.
     """
+    messages = _wrapped(messages)
     steps = reply_steps(messages, new_workspace(messages.sparkSession, "replies"))
     answered = messages.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = steps[-1].where("up is null").join(answered, ["tree_id", "message_id"], "left_anti")
@@ -72,7 +78,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         found = found.union(
             found.join(jump, ["tree_id", "message_id"]).select("tree_id", "branch", F.col("up").alias("message_id"), F.col("above") + (1 << i))
         )
-    return found
+    return found.withColumn("tree_id", F.col("tree_id.tree_id"))
 
 
 def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -82,6 +88,7 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     counts as empty and other columns are ignored. ``loss_mask`` lists start and length, in
     characters of ``formatted``, of the assistant's texts.
     """
+    messages = _wrapped(messages)
     chosen = best_branches(messages, branches).join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])
     role = F.regexp_replace(escape(F.coalesce("role", F.lit(""))), "\n", NEWLINE)
     head = F.concat(F.lit(START), role, F.lit("\n"))
@@ -94,7 +101,7 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     placed = turns.select("tree_id", "branch", "turn", "learn", start.alias("start"), F.length("body").alias("length"))
     rows = placed.groupBy("tree_id", "branch").agg(F.array_sort(F.collect_list(F.struct("start", "length", "learn", "turn"))).alias("turns"))
     return rows.select(
-        "tree_id", "branch", F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"),
+        "tree_id.tree_id", "branch", F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"),
         F.transform(F.filter("turns", lambda t: t["learn"]), lambda t: F.struct(t["start"], t["length"])).alias("loss_mask"),
     )
 
