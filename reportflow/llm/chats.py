@@ -67,17 +67,18 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     number of messages between it and the leaf. Messages in or below a circle of replies
     have no root and are left out. Messages whose ``tree_id`` is NULL are one tree.
     """
-    messages = _wrapped(messages)
-    steps = reply_steps(messages, new_workspace(messages.sparkSession, "replies"))
+    messages, path = _wrapped(messages), new_workspace(messages.sparkSession, "replies")
+    steps = reply_steps(messages, path)
     answered = messages.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = steps[-1].where("up is null").join(answered, ["tree_id", "message_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("gain"), "message_id"))
     found = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("tree_id", "branch", "message_id", F.lit(0).alias("above"))
+    found = materialize(found, f"{path}/leaves")
     for i, step in reversed(list(enumerate(steps))):
         jump = step.where("up is not null").select("tree_id", "message_id", "up")
-        found = found.union(
-            found.join(jump, ["tree_id", "message_id"]).select("tree_id", "branch", F.col("up").alias("message_id"), F.col("above") + (1 << i))
-        )
+        above = found.join(jump, ["tree_id", "message_id"]).select("tree_id", "branch", F.col("up").alias("message_id"), (F.col("above") + (1 << i)).alias("above"))
+        # Both sides grow out of the last step: written, the plan stays as small as one join.
+        found = found.union(materialize(above, f"{path}/branches{i}"))
     return found.withColumn("tree_id", F.col("tree_id.tree_id"))
 
 

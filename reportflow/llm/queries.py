@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.llm import decontaminate, neighbours, packing, quality, reputation, simhash, substrings, token_counts, token_files
+from reportflow.llm import decontaminate, exact_dedup, neighbours, packing, quality, reputation, simhash, substrings, token_counts, token_files
 from reportflow.runtime import new_workspace
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -94,3 +94,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     scored = quality.score(documents, quality_model(documents, _table(spark, folder, "labels")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document of each text stays, white space aside.
+
+    The documents arrive in two batches, and the second is held against the first.
+    """
+    documents, path = _table(spark, folder, "documents"), new_workspace(spark, "exact-dedup")
+    snapshots = [f"{path}/0", f"{path}/1"]
+    for i, snapshot in enumerate(snapshots):
+        exact_dedup.add_snapshot(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == i), snapshot, snapshots[:i])
+    groups = exact_dedup.duplicate_groups(spark, snapshots)
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
