@@ -10,29 +10,35 @@ onto such residues (a difference cover), so windows that are equal share an alig
 3. Bring the repeats of each document to its text.
 
 The bit map only saves work: if it fills up, more windows are compared, with equal results.
-Repeats within one batch of documents are settled before the shuffle, so a passage that
-very many documents share sends a row per batch, not per document.
+Repeats within one chunk of documents are settled before the shuffle, so a passage that
+very many documents share sends a row per chunk, not per document. Texts longer than a chunk
+are worked on in slices.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from reportflow.runtime import materialize, new_workspace
+
 WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
 # Anchors are told apart by so many bits while they are counted, and mapped to so many bits after.
 COUNTED_BITS, MAPPED_BITS = 40, 28
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
-_BYTE = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Two codes for each byte, for two hashes that fail independently.
+_BYTE = np.random.default_rng(13).integers(1, 2**63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SPACE = re.compile(rb"[ \t-\r]")
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -46,25 +52,48 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def slices(text: bytes, overlap: int) -> Iterator[tuple[int, list[bytes]]]:
+    """The words of a text, a chunk at a time, each with the number of words before it.
+
+    A slice repeats the last ``overlap`` words of the one before.
+    """
+    at = before = 0
+    while True:
+        end, words = at + CHUNK_BYTES, []
+        while len(words) <= overlap:
+            space = _SPACE.search(text, end)
+            end = space.start() if space else len(text)
+            words = text[at:end].split()
+            if end == len(text):
+                yield before, words
+                return
+            end += CHUNK_BYTES * (len(words) <= overlap)
+        yield before, words
+        before += len(words) - overlap
+        at = at + len(text[at:end].rsplit(None, overlap)[0]) if overlap else end
+
+
 class Words:
-    """The words of several texts in one buffer, with hashes of any run of them."""
+    """The words of several texts in one buffer, with hashes of any run of them.
+
+    ``before`` says how many words of its text precede each part.
+    """
 
-    def __init__(self, texts: list[bytes]):
-        parts = [t.split() for t in texts]
-        self.counts = np.array([len(p) for p in parts], np.int64)
+    def __init__(self, parts: list[list[bytes]], before: list[int]):
+        self.counts, self.before = np.array([len(p) for p in parts], np.int64), np.array(before, np.int64)
         data = np.frombuffer(b" ".join([b" ".join(p) for p in parts if p]), np.uint8)
         spaces = np.flatnonzero(data == 32)
         self.starts = np.concatenate([[0], spaces + 1]) if len(data) else spaces
         self.ends = np.concatenate([spaces, [len(data)]]) if len(data) else spaces
-        self.row = np.repeat(np.arange(len(texts)), self.counts)
+        self.row = np.repeat(np.arange(len(parts)), self.counts)
         self.place = np.arange(len(self.row)) - np.repeat(np.cumsum(self.counts) - self.counts, self.counts)
         power, self.inverse = _power_tables(len(data) + 1)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * power[: len(data)], dtype=np.uint64)])
+        self.sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(code[data] * power[: len(data)], dtype=np.uint64)]) for code in _BYTE]
 
-    def hashes(self, first: np.ndarray, words: int) -> np.ndarray:
+    def hashes(self, first: np.ndarray, words: int, code: int = 0) -> np.ndarray:
         """Hash of the ``words`` words from each of the places ``first`` of the buffer."""
         start, end = self.starts[first], self.ends[first + words - 1]
-        h = (self.sums[end] - self.sums[start]) * self.inverse[start]
+        h = (self.sums[code][end] - self.sums[code][start]) * self.inverse[start]
         h ^= h >> np.uint64(32)
         h *= np.uint64(0xD6E8FEB86659FD93)
         return h ^ (h >> np.uint64(32))
@@ -81,16 +110,20 @@ class Words:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Words]]:
-    """Ids and words of the documents, some MB at a time; a NULL id counts as the largest."""
+    """Ids and words of the documents, a chunk at a time; a NULL id counts as the largest."""
+    ids, parts, before, size = [], [], [], 0
     for batch in batches:
-        ids = batch.column("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
-        texts, size, first = [], 0, 0
-        for i, text in enumerate(batch.column("text")):
-            texts.append((text.as_py() or "").encode("utf-8", "replace"))
-            size += len(texts[-1])
-            if size >= CHUNK_BYTES or i == len(ids) - 1:
-                yield ids[first : i + 1], Words(texts)
-                texts, size, first = [], 0, i + 1
+        for doc, text in zip(batch.column("doc_id").fill_null(np.iinfo(np.int64).max).to_pylist(), batch.column("text")):
+            for place, words in slices((text.as_py() or "").encode("utf-8", "replace"), WINDOW - 1):
+                ids.append(doc)
+                parts.append(words)
+                before.append(place)
+                size += sum(map(len, words))
+                if size >= CHUNK_BYTES:
+                    yield np.array(ids), Words(parts, before)
+                    ids, parts, before, size = [], [], [], 0
+    if ids:
+        yield np.array(ids), Words(parts, before)
 
 
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:
@@ -136,38 +169,48 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             at = at[marks[at + PERIOD] > marks[at]]
             if not len(at):
                 continue
-            window, doc = words.hashes(at, WINDOW).view(np.int64), ids[words.row[at]]
-            order = np.argsort(window, kind="stable")
-            first = np.flatnonzero(np.diff(window[order], prepend=~window[order][:1]) != 0)
+            window, check = (words.hashes(at, WINDOW, code).view(np.int64) for code in (0, 1))
+            doc, place = ids[words.row[at]], words.place[at] + words.before[words.row[at]]
+            order = np.lexsort((check, window))
+            new = (np.diff(window[order], prepend=~window[order][:1]) != 0) | (np.diff(check[order], prepend=~check[order][:1]) != 0)
+            first = np.flatnonzero(new)
             least = np.minimum.reduceat(doc[order], first)
             known = np.empty(len(at), bool)
             known[order] = doc[order] > np.repeat(least, np.diff(first, append=len(at)))
-            yield _batch(window=window[~known], doc_id=doc[~known], start=words.place[at[~known]].astype(np.int32), length=np.zeros((~known).sum(), np.int32))
-            # Neighbouring repeats make one span; its key only spreads the rows.
-            window, at, doc = window[known], at[known], doc[known]
+            open_ = ~known
+            yield _batch(window=window[open_], check=check[open_], doc_id=doc[open_], start=place[open_].astype(np.int32), length=np.zeros(open_.sum(), np.int32))
+            # Neighbouring repeats make one span.
+            window, check, at, doc, place = (x[known] for x in (window, check, at, doc, place))
             if len(at):
                 first = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(words.row[at], prepend=-1) != 0))
                 length = np.diff(first, append=len(at)) + WINDOW - 1
-                yield _batch(window=window[first], doc_id=doc[first], start=words.place[at[first]].astype(np.int32), length=length.astype(np.int32))
+                yield _batch(window=window[first], check=check[first], doc_id=doc[first], start=place[first].astype(np.int32), length=length.astype(np.int32))
 
-    found = docs.mapInArrow(windows, "window bigint, doc_id bigint, start int, length int")
-    least = F.min(F.when(F.col("length") == 0, F.col("doc_id"))).over(Window.partitionBy("window"))
-    repeats = found.withColumn("least", least).where("length > 0 or least < doc_id")
-    span = F.struct("start", F.greatest("length", F.lit(WINDOW)).alias("length"))
-    return repeats.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    found = materialize(docs.mapInArrow(windows, "window bigint, check bigint, doc_id bigint, start int, length int"), f"{new_workspace(docs.sparkSession, 'passages')}/windows")
+    # A passage that all documents share is one row here, and its windows stay in many tasks.
+    shared = found.where("length = 0").groupBy("window", "check").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").drop("most")
+    later = found.where("length = 0").join(shared, ["window", "check"]).where("least < doc_id")
+    repeats = later.select("doc_id", "start", F.lit(WINDOW).alias("length")).union(found.where("length > 0").select("doc_id", "start", "length"))
+    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
 
 def kept_words(text: str | None, spans: Sequence[Sequence[int]]) -> tuple[str, int, int]:
     """The words outside ``spans`` joined by spaces, the number of words, and of those removed."""
-    words = (text or "").encode("utf-8", "replace").split()
-    if not len(spans):
-        return b" ".join(words).decode(), len(words), 0
-    change = np.zeros(len(words) + 1, np.int64)
-    start, length = np.array(spans).T
-    np.add.at(change, start, 1)
-    np.add.at(change, start + length, -1)
-    keep = np.flatnonzero(np.cumsum(change[:-1]) == 0)
-    return b" ".join([words[i] for i in keep.tolist()]).decode(), len(words), len(words) - len(keep)
+    data = (text or "").encode("utf-8", "replace")
+    starts, lengths = np.array(spans).reshape(-1, 2).T
+    # Spans that overlap make one.
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate((starts + lengths)[order]) if len(starts) else starts
+    kept, count, removed = [], 0, 0
+    for before, words in slices(data, 0):
+        place = np.arange(before, before + len(words))
+        span = np.searchsorted(starts, place, "right") - 1
+        gone = (span >= 0) & (place < ends[span]) if len(starts) else np.zeros(len(words), bool)
+        if gone.any():
+            words = [words[i] for i in np.flatnonzero(~gone).tolist()]
+        kept += [b" ".join(words)] if words else []
+        count, removed = count + len(place), removed + int(gone.sum())
+    return b" ".join(kept).decode(), count, removed
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -232,3 +232,32 @@ def test_quality_model_tells_held_out_junk(spark, docs, none):
     assert scored.count() == len(TEXTS) + 1 and all(0 <= r.score <= 1 for r in scored.collect())
     blank = quality.train(none, table.select("doc_id", "label"))
     assert {r.score for r in quality.score(docs, blank).collect()} == {0.5} and quality.score(none, model).count() == 0
+
+
+@pytest.mark.parametrize("overlap", [0, 12])
+def test_slices_of_long_texts(monkeypatch, overlap):
+    monkeypatch.setattr(substrings, "CHUNK_BYTES", 50)
+    for text in ["", " ", "a", words(300), "x" * 500, f"{'y' * 200} {words(40)} {'z' * 90}", " " * 300 + words(30)]:
+        whole, found = text.encode().split(), []
+        for before, part in substrings.slices(text.encode(), overlap):
+            assert part == whole[before : before + len(part)] and before <= max(len(found) - overlap, 0)
+            found[before:] = part
+        assert found == whole
+
+
+def test_repeats_across_slices(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "CHUNK_BYTES", 300)
+    numbered = [" ".join(f"{a}{i}" for i in range(400)) for a in "ab"]
+    docs = spark.createDataFrame([(1, numbered[0]), (2, f"x {numbered[0]} {numbered[1]}"), (3, numbered[0][:900])], "doc_id long, text string")
+    found = {r.doc_id: (r.n_removed, r.kept) for r in substrings.remove_repeats(docs).collect()}
+    assert found[1] == (0, numbered[0]) and found[2] == (400, f"x {numbered[1]}") and found[3][0] >= len(numbered[0][:900].split()) - 1
+
+
+def test_passages_in_a_text_of_50_mb():
+    import tracemalloc
+
+    text = "seven grey boats left the old harbour " * 1_400_000
+    tracemalloc.start()
+    kept, count, removed = substrings.kept_words(text, [(5, 20), (10, 7_000_000)])
+    assert (count, removed) == (9_800_000, 7_000_005) and tracemalloc.get_traced_memory()[1] < 8 * len(text)
+    tracemalloc.stop()
