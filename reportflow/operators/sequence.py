@@ -56,6 +56,7 @@ class MergeOutcome:
     rows: DataFrame
     units: DataFrame  # table_name, _unit, _unit_job, _seq, applied
     key_stats: DataFrame  # table_name, key..., n_app, g, c_first: per touched key
+    added: DataFrame | None = None  # for insert-only merges, the rows that ``rows`` has besides the target's
 
 
 def resolve_rejections(
@@ -208,4 +209,5 @@ def apply_units(
     kept = target.join(touched, [T_NAME, *key], "left_anti").select(*cols)
     null_rows = source.where(~valid).join(applied.select(T_NAME, UNIT_JOB), [T_NAME, UNIT_JOB]).select(*cols)
     rows = kept.unionByName(new_rows).unionByName(null_rows)
-    return MergeOutcome(rows=rows, units=decided, key_stats=stats)
+    added = None if update else new_rows.unionByName(null_rows)
+    return MergeOutcome(rows=rows, units=decided, key_stats=stats, added=added)

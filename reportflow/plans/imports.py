@@ -51,6 +51,12 @@ class ImportRun:
         self.table = replace(spec, schema=self.transform(self.spark.createDataFrame([], spec.schema)).schema)
         self.store = TableStore(self.spark, f"{self.workspace}/tables", self.table.schema, scope)
 
+    def release(self) -> None:
+        """Give back the memory of what this run has cached; it is computed again if needed."""
+        for name in ("routes", "selected", "missing_columns", "loadable", "raw_source"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     # ---- per-job facts -------------------------------------------------------------
     @cached_property
     def routes(self) -> DataFrame:
@@ -193,11 +199,14 @@ class ImportRun:
         )
 
     # ---- publishing --------------------------------------------------------------
-    def publish(self, outcome: MergeOutcome, start: DataFrame | None = None) -> DataFrame:
+    def publish(
+        self, outcome: MergeOutcome, start: DataFrame | None = None, commit: Callable[[list[tuple[str, str]]], None] | None = None
+    ) -> DataFrame:
         """Write the tables that an applied job changes and return the rows of all tables.
 
         Destinations of loadable jobs are created empty when absent. Tables without an
         applied job are neither written nor repointed; their rows are those of ``start``.
+        ``commit`` is called between writing and repointing, with tables and folders.
         """
         start = self.target() if start is None else start
         changed = outcome.units.where("applied").select("table_name").distinct()
@@ -205,7 +214,7 @@ class ImportRun:
         only = self.spark.createDataFrame([(n,) for n in names], "table_name string")
         absent = self.loadable.select("table_name").distinct().join(start.select("table_name"), "table_name", "left_anti")
         self.store.ensure([r[0] for r in absent.collect()])
-        written = self.store.write(outcome.rows.join(only, "table_name", "left_semi"), names)
+        written = self.store.write(outcome.rows.join(only, "table_name", "left_semi"), names, commit)
         return written.unionByName(start.join(only, "table_name", "left_anti"))
 
     def rejections(self, outcome: MergeOutcome) -> DataFrame:

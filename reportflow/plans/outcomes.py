@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.errors import (
-    AnalysisException,
     ArithmeticException,
     ArrayIndexOutOfBoundsException,
     DateTimeException,
@@ -30,12 +29,13 @@ from reportflow.plans.imports import ImportRun, import_once_per_job, merge_once_
 from reportflow.plans.inputs import Inputs
 from reportflow.runtime import materialize
 from reportflow.sources.events import latest_delivery_per_job
+from reportflow.sources.ledger import Ledger
+from reportflow.sources.reports import data_lines
 from reportflow.spec import QUALITY_SPEC
 
 # What a job's own files and rows can cause; failures of the cluster are of other kinds.
 DATA_ERRORS = (
     ValueError,
-    AnalysisException,
     ArithmeticException,
     ArrayIndexOutOfBoundsException,
     DateTimeException,
@@ -121,10 +121,10 @@ def import_one_job(run: ImportRun, job_id: str | None = None, strict: bool = Fal
     ``strict``, so does one with a row that fails a check, before anything is written.
     """
     if job_id is None:
-        # Lines are counted, not parsed: every line but the header that isn't empty is a row.
+        # Lines are counted, not parsed.
         files = run.selected.where(F.col("file").isNotNull()).join(run.loadable.select("id"), "id")
         top = (
-            run.inputs.lines.where("line_no > 1 and text <> ''")
+            data_lines(run.inputs.lines, run.spec.separator)
             .join(files.select("id", "file").distinct(), "file")
             .groupBy(F.col("id").alias(UNIT_JOB))
             .agg(F.count(F.lit(1)).alias("n"))
@@ -200,40 +200,61 @@ def import_in_batches(run: ImportRun, period: str = "month") -> DataFrame:
     return written.unionByName(run.target().join(loaded, "table_name", "left_anti"))
 
 
+def import_new_deliveries(inputs: Inputs, ledger: Ledger, scope: str = "") -> ImportRun:
+    """One scheduled run: merge what the ``ledger`` doesn't list into the stored tables, and list it.
+
+    Each job delivered since the last run is applied once, in order of its last such delivery.
+    Repeated without new deliveries, a run changes nothing. Rejected jobs are recorded.
+    """
+    ledger.recover(ImportRun(inputs, scope=scope).store)
+    new = ledger.new(inputs.events).persist()
+    try:
+        run = ImportRun(replace(inputs, events=new, current=None), scope=scope)
+        outcome = merge_once_per_job(run)
+        run.record_rejections(outcome)
+        run.publish(outcome, commit=lambda folders: ledger.commit(new, folders))
+        return run
+    finally:
+        new.unpersist()
+
+
 def import_on_schedule(inputs: Inputs, scope: str = "", period: str = "month") -> DataFrame:
     """Separate runs, each over the deliveries of one UTC ``period``, on the tables of the one before.
 
-    The current rows are stored first; every run then finds its destinations in the catalog
-    and applies each job delivered in its period once, in order of the last such delivery.
-    Each run lists the deliveries it has done in its workspace and records rejected jobs.
+    The current rows are stored first; every run then finds its destinations in the catalog.
     """
     first = ImportRun(inputs, scope=scope)
+    ledger = Ledger(inputs.spark, f"{first.workspace}/ledger")
     names = {r[0] for r in first.target().select("table_name").distinct().collect()}
     first.store.write(first.target(), list(names))
     events = inputs.events.withColumn("_period", F.trunc(utc_date("received_at"), period))
     for (start,) in events.select("_period").distinct().orderBy("_period").collect():
-        part = events.where(F.col("_period") == F.lit(start)).drop("_period")
-        run = ImportRun(replace(inputs, events=part, current=None), scope=scope)
-        import_once_per_job(run)
-        part.select("delivery_id").distinct().write.parquet(f"{run.workspace}/done_deliveries")
+        run = import_new_deliveries(replace(inputs, events=events.where(F.col("_period") == F.lit(start)).drop("_period")), ledger, scope)
         names |= {r[0] for r in run.loadable.select("table_name").distinct().collect()}
+        run.release()
     return first.store.read(list(names))
 
 
 def retract_digest(inputs: Inputs, digest: str | None = None, scope: str = "") -> DataFrame:
-    """The tables as if no job of one image version had ever been delivered.
+    """Import all jobs, then redo the tables of one image version as if it had never delivered a job.
 
     Without ``digest``, the version with the second most loadable jobs is taken (ties to the
-    smaller digest). The retracted jobs are listed in the run's workspace.
+    smaller digest). Tables that no retracted job could load into aren't written again. The
+    retracted jobs are listed in the run's workspace.
     """
     run = ImportRun(inputs, scope=scope)
+    tables, _ = import_once_per_job(run)
     jobs = latest_delivery_per_job(inputs.events).select("id", "image_digest")
     if digest is None:
         ranked = jobs.join(run.loadable.select("id"), "id").groupBy("image_digest").count().orderBy(F.desc("count"), "image_digest").take(2)
         digest = ranked[1]["image_digest"] if len(ranked) > 1 else None
     gone = materialize(jobs.where(F.col("image_digest") == digest).select("id"), f"{run.workspace}/retracted_jobs")
-    left = inputs.events.join(gone, "id", "left_anti")
-    return import_once_per_job(ImportRun(replace(inputs, events=left), scope=scope))[0]
+    names = [r[0] for r in run.loadable.join(gone, "id", "left_semi").select("table_name").distinct().collect()]
+    affected = run.spark.createDataFrame([(n,) for n in names], "table_name string")
+    left = run.job_units().join(gone.select(F.col("id").alias(UNIT)), UNIT, "left_anti").join(affected, "table_name", "left_semi")
+    redone = run.apply(left, target=run.target().join(affected, "table_name", "left_semi"), label="without")
+    run.record_rejections(redone, "rejected_without")
+    return tables.join(affected, "table_name", "left_anti").unionByName(run.store.write(redone.rows, names))
 
 
 def link_quality_to_taxa(quality: DataFrame, taxa: DataFrame) -> DataFrame:

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.operators import checks, profile
 from reportflow.operators.compare import diff_tables as _diff
-from reportflow.operators.jobs import resolve_target_table as _resolve
+from reportflow.operators.jobs import job_report_files, resolve_target_table as _resolve
 from reportflow.operators.jobs import route_by_digest as _by_digest
 from reportflow.operators.lineage import conform_to_schema as _conform
 from reportflow.operators.lineage import split_lineage, stamp_lineage as _stamp
@@ -28,6 +29,8 @@ from reportflow.plans.imports import ImportRun, import_once_per_job, merge_once_
 from reportflow.plans.inputs import Inputs
 from reportflow.plans import outcomes
 from reportflow.sources.events import latest_delivery_per_job as _latest
+from reportflow.runtime import new_workspace
+from reportflow.sources.files import read_report_lines
 from reportflow.sources.reports import report_files, scan_reports
 from reportflow.spec import QUALITY_SPEC, ReportSpec, table_schema
 
@@ -238,10 +241,12 @@ def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def merge_insert_only(spark: SparkSession, folder: str) -> DataFrame:
     """Add only genomes a destination does not have yet."""
     r = _run(spark, folder)
+    names = _seed(r)
     out = merge_tables(
         _batch_source(r), r.target(), SCHEMA_COLUMNS, ["Name"], f"{r.workspace}/insert", update=False
     )
-    return r.publish(out).select(*TABLE_COLUMNS)
+    names += r.store.append(out.added)
+    return r.store.read(names).select(*TABLE_COLUMNS)
 
 
 def merge_keep_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,6 +276,15 @@ def import_quality_reports(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*TABLE_COLUMNS)
 
 
+def import_report_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load every quality job from its report files, opened by manifest path below ``root``."""
+    i, path = _inputs(spark, folder), new_workspace(spark, "report-files")
+    files = job_report_files(i.events, QUALITY_SPEC)
+    i = replace(i, lines=read_report_lines(spark, root, files, path))
+    rows, _ = import_once_per_job(ImportRun(i, scope=trial_scope()))
+    return rows.select(*TABLE_COLUMNS)
+
+
 def rebuild_from_events(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every destination table from the event history alone."""
     rows, _ = import_once_per_job(_run(spark, folder), empty_start=True)

@@ -1,7 +1,7 @@
 """Reading report files as tables, each file's columns bound by its own header.
 
 Report files arrive as lines (file, line_no, text). Line 1 is the header; every
-later non-empty line is a data row whose cells bind by name to that file's header,
+later line that isn't blank is a data row whose cells bind by name to that file's header,
 so files with reordered or extra columns load correctly. The header table (one row
 per file) is joined to the data lines once, on ``file``; adaptive execution splits a
 hot file's partition when one file holds a large share of all lines.
@@ -34,6 +34,15 @@ def file_headers(lines: DataFrame, separator: str) -> DataFrame:
     )
 
 
+def data_lines(lines: DataFrame, separator: str) -> DataFrame:
+    """Lines after the header that hold a row.
+
+    Without quoting, a line of only spaces, tabs and control characters is blank.
+    """
+    filled = F.col("text") != "" if separator == "," else F.col("text").rlike(r"[^\x00-\x20]")
+    return lines.where((F.col("line_no") > 1) & filled)
+
+
 def scan_reports(
     lines: DataFrame,
     files: DataFrame,
@@ -58,7 +67,7 @@ def scan_reports(
         *carried,
         *[F.array_position("header_cells", F.lit(c)).cast("int").alias(f"_i{k}") for k, c in enumerate(columns)],
     )
-    data = lines.where((F.col("line_no") > 1) & (F.col("text") != "")).select("file", "line_no", "text")
+    data = data_lines(lines, spec.separator).select("file", "line_no", "text")
     rows = data.join(per_file, "file").select(
         "file",
         "line_no",

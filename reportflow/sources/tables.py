@@ -5,12 +5,14 @@ a table's current files: all changed tables are written in one distributed job t
 a new version folder (one sub-folder per table), and only after that job succeeds
 are the tables repointed to their new folders. A failed write leaves every table
 readable as it was. Catalog statements are metadata calls, issued from a small
-thread pool because a run may create or repoint thousands of tables.
+thread pool because a run may create or repoint thousands of tables. Rows that only add to
+tables are written apart as well, and their files join the tables' folders once all are there.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,14 +76,28 @@ class TableStore:
         table = self.catalog_name(name)
         if not self.spark.catalog.tableExists(table):
             return None
+        self._check_schema(table)
         about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
         return about.first()["data_type"]
 
+    def _check_schema(self, table: str) -> None:
+        have, want = ({f.name: f.dataType.simpleString() for f in s.fields} for s in (self.spark.table(table).schema, self.schema))
+        wrong = [f"{c} is {have.get(c, 'absent')}, not {want.get(c, 'declared')}" for c in [*want, *(have.keys() - want.keys())] if have.get(c) != want.get(c)]
+        if wrong:
+            raise ValueError(f"table {table} has another schema: {'; '.join(sorted(wrong))}")
+
     def find(self, names: list[str]) -> dict[str, str]:
-        """Folders of those of the named tables that exist in the catalog."""
+        """Folders of those of the named tables that exist in the catalog.
+
+        An existing table with other columns or types than the store's is an error.
+        """
         names = sorted(set(names))
         return {n: loc for n, loc in zip(names, self._each(self._location, names)) if loc}
 
+    def point(self, pairs: list[tuple[str, str]]) -> None:
+        """Point tables at folders that hold their rows, creating absent ones."""
+        self._point(pairs, set(self.find([n for n, _ in pairs])))
+
     def _point(self, pairs: list[tuple[str, str]], existing: set[str]) -> None:
         """Point each table at its folder, creating those not in ``existing``."""
         for ns in sorted({_check_name(n)[0] for n, _ in pairs if n not in existing}):
@@ -111,18 +127,53 @@ class TableStore:
         self._point([(n, f"{base}/{_PARTITION}={n}") for n in absent], set())
         return absent
 
-    def write(self, rows: DataFrame, names: list[str]) -> DataFrame:
+    def write(self, rows: DataFrame, names: list[str], commit: Callable[[list[tuple[str, str]]], None] | None = None) -> DataFrame:
         """Replace the contents of the tables ``names`` by ``rows``, and return these read back.
 
         ``rows`` has table_name and the schema's columns, and only rows of these tables.
         Absent tables are created; each table is pointed at its new folder only after the
-        whole write has succeeded.
+        whole write has succeeded. In between, ``commit`` is called with tables and folders.
         """
         names = sorted(set(names))
         for n in names:
             _check_name(n)
         if not names:
+            if commit:
+                commit([])
             return self.spark.createDataFrame([], self.frame_schema)
+        existing = set(self.find(names))
+        version = self._write_files(rows)
+        pairs = [(n, f"{version}/{_PARTITION}={n}") for n in names]
+        if commit:
+            commit(pairs)
+        self._point(pairs, existing)
+        return self.spark.read.schema(self.frame_schema).parquet(version).select(*self.frame_schema.fieldNames())
+
+    def append(self, rows: DataFrame) -> list[str]:
+        """Add rows to stored tables without touching their files; returns the tables' names.
+
+        The new files are written apart and renamed into the tables' folders after all of them
+        are complete. Absent tables are created.
+        """
+        version = self._write_files(rows)
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path
+        fs = path(version).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        added = {s.getPath().getName().removeprefix(f"{_PARTITION}="): s.getPath() for s in fs.listStatus(path(version)) if s.isDirectory()}
+        self.ensure(list(added))
+        folders = self.find(list(added))
+
+        def move(name: str) -> None:
+            for file in fs.listStatus(added[name]):
+                if not fs.rename(file.getPath(), path(f"{folders[name]}/{file.getPath().getName()}")):
+                    raise OSError(f"{file.getPath()} can't be added to {name}")
+            self.spark.catalog.refreshTable(self.catalog_name(name))
+
+        self._each(move, sorted(added))
+        return sorted(added)
+
+    def _write_files(self, rows: DataFrame) -> str:
+        """Write rows of many tables to a new folder, with one folder for each table in it."""
         version = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
         cols = [F.col(f.name) for f in self.frame_schema.fields]
         # Ranges keep each task to a few table folders; the hash splits a value repeated very often.
@@ -133,8 +184,7 @@ class TableStore:
             .option("compression", "snappy")
             .parquet(version)
         )
-        self._point([(n, f"{version}/{_PARTITION}={n}") for n in names], set(self.find(names)))
-        return self.spark.read.schema(self.frame_schema).parquet(version).select(*cols)
+        return version
 
     def read(self, names: list[str]) -> DataFrame:
         """All rows of those of the named tables that exist."""

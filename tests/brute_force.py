@@ -164,7 +164,7 @@ class Model:
         header = lines[0][1].split("\t")
         rows = []
         for no, text in lines[1:]:
-            if text == "":
+            if all(c <= " " for c in text):
                 continue
             cells = text.split("\t")
             row = {"file": file, "line_no": no}

@@ -30,3 +30,10 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(autouse=True)
+def released(spark):
+    """Caches of one test don't fill the memory of the next."""
+    yield
+    spark.catalog.clearCache()
