@@ -77,8 +77,9 @@ class TableStore:
         if not self.spark.catalog.tableExists(table):
             return None
         self._check_schema(table)
-        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
-        return about.first()["data_type"]
+        # Collected whole, the answer of a catalog command takes no Spark job.
+        about = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        return about["Location"]
 
     def _check_schema(self, table: str) -> None:
         have, want = ({f.name: f.dataType.simpleString() for f in s.fields} for s in (self.spark.table(table).schema, self.schema))
@@ -176,10 +177,10 @@ class TableStore:
         """Write rows of many tables to a new folder, with one folder for each table in it."""
         version = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
         cols = [F.col(f.name) for f in self.frame_schema.fields]
-        # Ranges keep each task to a few table folders; the hash splits a value repeated very often.
+        # Each task gets whole tables, or a part of a large one.
         (
             rows.select(*cols, F.col("table_name").alias(_PARTITION))
-            .repartitionByRange("table_name", self.schema.fields[0].name, F.xxhash64(*cols))
+            .hint("rebalance", "table_name")
             .write.partitionBy(_PARTITION)
             .option("compression", "snappy")
             .parquet(version)
