@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reportflow.operators import checks, profile
 from reportflow.operators.compare import diff_tables as _diff
+from reportflow.operators.conditions import Condition, Overlap
 from reportflow.operators.jobs import job_report_files, resolve_target_table as _resolve
 from reportflow.operators.jobs import route_by_digest as _by_digest
 from reportflow.operators.lineage import conform_to_schema as _conform
@@ -25,6 +26,7 @@ from reportflow.operators.lineage import split_lineage, stamp_lineage as _stamp
 from reportflow.operators.merge import last_job_per_key, merge_conflicts as _conflicts
 from reportflow.operators.merge import merge_on_completeness, merge_tables
 from reportflow.operators.sequence import SEQ, UNIT_JOB
+from reportflow.plans.declared import DeclaredRun
 from reportflow.plans.imports import ImportRun, import_once_per_job, merge_once_per_job
 from reportflow.plans.inputs import Inputs
 from reportflow.plans import outcomes
@@ -36,6 +38,13 @@ from reportflow.spec import QUALITY_SPEC, ReportSpec, table_schema
 
 TABLE_COLUMNS = [f.name for f in table_schema(QUALITY_SPEC).fields]
 SCHEMA_COLUMNS = QUALITY_SPEC.columns
+# Columns of taxon, bin, assembly and annotation tables, in the order of a joint result.
+TASK_COLUMNS = [
+    "genome", "lineage", "closest_ref", "ani", "aligned_frac", "note",
+    "bin", "source_bins", "contigs", "total_length", "score", "parent_bin", "redundancy", "remark",
+    "assembly", "min_length", "n50", "gc",
+    "feature_id", "kind", "start_pos", "end_pos", "strand", "product",
+]
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -285,6 +294,37 @@ def import_report_files(spark: SparkSession, folder: str, root: str) -> DataFram
     return rows.select(*TABLE_COLUMNS)
 
 
+def _declared(spark: SparkSession, folder: str, name: str | None = None) -> DeclaredRun:
+    table = lambda t: spark.read.parquet(f"{folder.rstrip('/')}/{t}.parquet")
+    registry, lines = table("importer_specs"), table("task_report_lines")
+    if name:
+        return DeclaredRun(table("job_events"), lines, registry, trial_scope(), only=name)
+    return DeclaredRun(table("job_events"), lines.unionByName(table("report_lines")), registry, trial_scope())
+
+
+def import_declared_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every importer of the registry over all jobs, each as its entry declares."""
+    rows = _declared(spark, folder).run(_inputs(spark, folder).current.select(*TABLE_COLUMNS))
+    known = [*TABLE_COLUMNS, *TASK_COLUMNS]
+    return rows.select(*known, *(c for c in rows.columns if c.lower() not in {k.lower() for k in known}))
+
+
+# Features of one genome that share a position, whatever they are.
+SHARED_POSITION = Condition(
+    "target.genome = source.genome AND target.start_pos <= source.end_pos AND target.end_pos >= source.start_pos",
+    overlap=Overlap(("start_pos", "end_pos"), ("start_pos", "end_pos")),
+)
+
+
+def import_features_by_position(
+    spark: SparkSession, folder: str, condition: Condition = SHARED_POSITION, update: bool = False
+) -> DataFrame:
+    """Load gene annotations, by default only where their genome has none yet."""
+    run = _declared(spark, folder, "annotate")
+    run.importers = [replace(i, condition=condition, update=update) for i in run.importers]
+    return run.run()
+
+
 def rebuild_from_events(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every destination table from the event history alone."""
     rows, _ = import_once_per_job(_run(spark, folder), empty_start=True)
