@@ -10,6 +10,8 @@ All steps are DataFrame operations; message ids travel alone until a branch is c
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ def reply_steps(messages: DataFrame, path: str) -> list[DataFrame]:
     """Tables of ``message_id``, ``up`` (the message 1, 2, 4 ... replies above) and ``gain``.
 
     ``gain`` sums the scores from the message up to, but without, ``up``; it covers the
-    whole branch where ``up`` is NULL. A message whose parent doesn't exist is a root.
+    whole branch where ``up`` is NULL. A message whose parent doesn't exist is a root. Each
+    table but the first holds only messages that had an ``up`` in the one before.
     """
     ids = messages.select("tree_id", "message_id")
     parents = ids.select("tree_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("up"))
@@ -42,10 +45,10 @@ def reply_steps(messages: DataFrame, path: str) -> list[DataFrame]:
     steps = [materialize(step, f"{path}/0")]
     # Messages that answer each other in a circle never reach a root; the row count bounds the search.
     for turn in range(1, steps[0].count().bit_length() + 1):
-        last = steps[-1]
-        if last.where("up is not null").isEmpty():
+        last = steps[-1].where("up is not null")
+        if last.isEmpty():
             break
-        above = last.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("gain").alias("more"))
+        above = reduce(DataFrame.union, (s.where("up is null") for s in steps), last).select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("gain").alias("more"))
         longer = last.join(above, ["tree_id", "up"], "left").select(
             "tree_id", "message_id", F.col("next").alias("up"), (F.col("gain") + F.coalesce("more", F.lit(0.0))).alias("gain")
         )
@@ -70,7 +73,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     messages, path = _wrapped(messages), new_workspace(messages.sparkSession, "replies")
     steps = reply_steps(messages, path)
     answered = messages.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
-    leaves = steps[-1].where("up is null").join(answered, ["tree_id", "message_id"], "left_anti")
+    leaves = reduce(DataFrame.union, (s.where("up is null") for s in steps)).join(answered, ["tree_id", "message_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("gain"), "message_id"))
     found = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("tree_id", "branch", "message_id", F.lit(0).alias("above"))
     found = materialize(found, f"{path}/leaves")

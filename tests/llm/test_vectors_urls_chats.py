@@ -108,3 +108,9 @@ def test_branches_are_ranked_by_score(spark):
     found = chats.format_branches(messages, branches=3)
     turns = {r.branch: [t.text for t in r.t] for r in found.select("branch", chats.read_turns(F.col("formatted")).alias("t")).collect()}
     assert turns == {1: ["1", "2"], 2: ["1", "3", "4"], 3: ["8"]}
+
+
+def test_a_thread_of_5000_turns(spark):
+    turns = spark.range(5000).selectExpr("1L as conv_id", "id as turn", "if(id % 2 = 0, 'user', 'assistant') as role", "string(id) as text")
+    row = chats.transcript_digests(chats.format_branches(chats.linear_threads(turns))).first()
+    assert (row.n_turns, row.loss_chars) == (5000, sum(len(str(i)) for i in range(1, 5000, 2)))
