@@ -22,18 +22,16 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from reportflow.runtime import materialize, new_workspace
-
 WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
 # Anchors are told apart by so many bits while they are counted, and mapped to so many bits after.
 COUNTED_BITS, MAPPED_BITS = 40, 28
-CHUNK_BYTES = 500_000
+CHUNK_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 # Two codes for each byte, for two hashes that fail independently.
@@ -169,7 +167,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             at = at[marks[at + PERIOD] > marks[at]]
             if not len(at):
                 continue
-            window, check = (words.hashes(at, WINDOW, code).view(np.int64) for code in (0, 1))
+            window, check = words.hashes(at, WINDOW).view(np.int64), (words.hashes(at, WINDOW, 1) >> np.uint64(33)).astype(np.int32)
             doc, place = ids[words.row[at]], words.place[at] + words.before[words.row[at]]
             order = np.lexsort((check, window))
             new = (np.diff(window[order], prepend=~window[order][:1]) != 0) | (np.diff(check[order], prepend=~check[order][:1]) != 0)
@@ -186,12 +184,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 length = np.diff(first, append=len(at)) + WINDOW - 1
                 yield _batch(window=window[first], check=check[first], doc_id=doc[first], start=place[first].astype(np.int32), length=length.astype(np.int32))
 
-    found = materialize(docs.mapInArrow(windows, "window bigint, check bigint, doc_id bigint, start int, length int"), f"{new_workspace(docs.sparkSession, 'passages')}/windows")
-    # A passage that all documents share is one row here, and its windows stay in many tasks.
-    shared = found.where("length = 0").groupBy("window", "check").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").drop("most")
-    later = found.where("length = 0").join(shared, ["window", "check"]).where("least < doc_id")
-    repeats = later.select("doc_id", "start", F.lit(WINDOW).alias("length")).union(found.where("length > 0").select("doc_id", "start", "length"))
-    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    found = docs.mapInArrow(windows, "window bigint, check int, doc_id bigint, start int, length int")
+    # Rows of one passage are few, one for each chunk that holds it, and are sorted on disk.
+    least = F.min(F.when(F.col("length") == 0, F.col("doc_id"))).over(Window.partitionBy("window", "check"))
+    repeats = found.withColumn("least", least).where("length > 0 or least < doc_id")
+    span = F.struct("start", F.greatest("length", F.lit(WINDOW)).alias("length"))
+    return repeats.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
 
 
 def kept_words(text: str | None, spans: Sequence[Sequence[int]]) -> tuple[str, int, int]:
