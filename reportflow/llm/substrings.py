@@ -18,13 +18,14 @@ are worked on in slices.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
@@ -152,7 +153,10 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans``, the (start, length) in words of what smaller ids hold too."""
+    """``doc_id`` and ``spans``, where its words stand that smaller ids hold too.
+
+    A span is a number: its first word times 2^32 and its length.
+    """
     repeated = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,10 +192,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # Rows of one passage are few, one for each chunk that holds it, and are sorted on disk.
     least = F.min(F.when(F.col("length") == 0, F.col("doc_id"))).over(Window.partitionBy("window", "check"))
     repeats = found.withColumn("least", least).where("length > 0 or least < doc_id")
-    span = F.struct("start", F.greatest("length", F.lit(WINDOW)).alias("length"))
+    span = F.col("start") * F.lit(1 << 32) + F.greatest("length", F.lit(WINDOW))
     return repeats.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
 
 
+def _packed(text: pa.Scalar) -> bytes | None:
+    """A text's length and compressed bytes; it crosses the network at a third of its size."""
+    if not text.is_valid:
+        return None
+    data = text.as_py().encode("utf-8", "replace")
+    return struct.pack("<Q", len(data)) + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes | None) -> str | None:
+    return data and pa.decompress(data[8:], struct.unpack_from("<Q", data)[0], "zstd", asbytes=True).decode()
+
+
 def kept_words(text: str | None, spans: Sequence[Sequence[int]]) -> tuple[str, int, int]:
     """The words outside ``spans`` joined by spaces, the number of words, and of those removed."""
     data = (text or "").encode("utf-8", "replace")
@@ -224,16 +240,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = batch.column("_spans")
-            parts = [
-                kept_words(t.as_py(), np.stack([s.values.field(0), s.values.field(1)], 1) if s.is_valid else [])
-                for t, s in zip(batch.column("text"), spans)
-            ]
+            texts = [_unpacked(t.as_py()) for t in batch.column("text")]
+            spans = [s.values.to_numpy() if s.is_valid else np.zeros(0, np.int64) for s in batch.column("_spans")]
+            parts = [kept_words(t, np.stack([s >> 32, s & 0xFFFFFFFF], 1)) for t, s in zip(texts, spans)]
             kept = [pa.array(c, t) for c, t in zip(zip(*parts), (pa.string(), pa.int64(), pa.int64()))] if parts else [pa.array([], t) for t in (pa.string(), pa.int64(), pa.int64())]
             names = [n for n in batch.schema.names if n != "_spans"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *kept], [*names, *(f.name for f in new)])
+            given = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
+            yield pa.RecordBatch.from_arrays([*given, *kept], [*names, *(f.name for f in new)])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [pa.array(map(_packed, c), pa.binary()) if n == "text" else c for n, c in zip(batch.schema.names, batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
     spans = repeated_spans(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"))
     spans = spans.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    small = docs.mapInArrow(pack, StructType([StructField(f.name, BinaryType()) if f.name == "text" else f for f in docs.schema.fields]))
+    joined = small.join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     return joined.mapInArrow(run, StructType([*docs.schema.fields, *new]))
