@@ -37,6 +37,7 @@ CHUNK_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 # Two codes for each byte, for two hashes that fail independently.
 _BYTE = np.random.default_rng(13).integers(1, 2**63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ZSTD = pa.Codec("zstd", 6)
 _SPACE = re.compile(rb"[ \t-\r]")
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -171,7 +172,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             at = at[marks[at + PERIOD] > marks[at]]
             if not len(at):
                 continue
-            window, check = words.hashes(at, WINDOW).view(np.int64), (words.hashes(at, WINDOW, 1) >> np.uint64(33)).astype(np.int32)
+            window, check = words.hashes(at, WINDOW).view(np.int64), (words.hashes(at, WINDOW, 1) >> np.uint64(40)).astype(np.int32)
             doc, place = ids[words.row[at]], words.place[at] + words.before[words.row[at]]
             order = np.lexsort((check, window))
             new = (np.diff(window[order], prepend=~window[order][:1]) != 0) | (np.diff(check[order], prepend=~check[order][:1]) != 0)
@@ -201,7 +202,7 @@ def _packed(text: pa.Scalar) -> bytes | None:
     if not text.is_valid:
         return None
     data = text.as_py().encode("utf-8", "replace")
-    return struct.pack("<Q", len(data)) + pa.compress(data, "zstd", asbytes=True)
+    return struct.pack("<Q", len(data)) + _ZSTD.compress(data, asbytes=True)
 
 
 def _unpacked(data: bytes | None) -> str | None:
