@@ -102,8 +102,8 @@ def lineage(m):
 
 
 def largest_job(m):
-    size = Counter({j: 0 for j in m.loadable()} | Counter(j for j, _ in stamped(m) if j in set(m.loadable())))
-    job = min(size, key=lambda j: (-size[j], j))
+    size = Counter(j for j, _ in stamped(m))
+    job = min(m.loadable(), key=lambda j: (-size[j], j))
     tables, table = m.tables(), m.route[job]["table"]
     m.apply(tables, table, m.source(job))
     return bf.table_rows({table: tables[table]})
