@@ -35,6 +35,8 @@ PART, STEP = 80, 20
 # Bytes of passages searched in one pass.
 BLOCK_BYTES = 16_000_000
 _SLOTS = 22
+# Longer texts are searched in slices that overlap by the longest passage.
+SLICE = 1 << 15
 
 
 def normalized(text: str | None) -> bytes:
@@ -101,26 +103,39 @@ class PassageIndex:
 
         Where only pieces of a passage are found, these are the fewest edits in one.
         """
+        whole: dict[int, int] = {}
+        partly: dict[int, int] = {}
+        longest = int((self.size + 2 * self.edits).max()) + Q
+        step = max(SLICE, 4 * longest)
+        for at in range(0, max(len(text) - longest, 1), step):
+            self._search(text[at : at + step + longest], whole, partly)
+        return partly | whole
+
+    def _search(self, text: bytes, whole: dict[int, int], partly: dict[int, int]) -> None:
+        """Add what a slice holds to the passages found whole and those found in part."""
         part, diagonal = self.shared(text) if len(text) >= Q else ((), ())
         if not len(part):
-            return {}
+            return
         band = diagonal // (self.edits[part] + 1)
         # Each band is two widths wide and overlaps the next by one.
         keys = np.concatenate([part, part]), np.concatenate([band, band - 1])
         low, span = int(band.min()) - 1, int(band.max() - band.min()) + 2
         packed, counts = np.unique(keys[0] * span + keys[1] - low, return_counts=True)
-        part, band = np.divmod(packed, span)
-        whole: dict[int, int] = {}
-        partly: dict[int, int] = {}
-        for p, b in zip(*(x[counts >= self.needed[part]].tolist() for x in (part, band + low))):
+        packed = packed[counts >= self.needed[packed // span]]
+        # Neighbouring bands are aligned as one: a run of one character matches in very many.
+        first = np.flatnonzero(np.diff(packed, prepend=-2) != 1)
+        first = np.union1d(first, np.flatnonzero(np.diff(packed // span, prepend=-1)))
+        bands = np.diff(first, append=len(packed))
+        part, band = np.divmod(packed[first], span)
+        for p, b, n in zip(part.tolist(), (band + low).tolist(), bands.tolist()):
             i, most, start = int(self.part_of[p]), int(self.edits[p]), int(self.start[p])
             found = whole if p < len(self.ids) else partly
-            if found is partly and (self.ids[i] in whole or partly.get(self.ids[i]) == 0):
+            # Nothing is fewer than no edits.
+            if found.get(self.ids[i]) == 0 or found is partly and self.ids[i] in whole:
                 continue
-            edits = banded_edits(self.texts[i][start : start + int(self.size[p])], text, b * (most + 1), 2 * (most + 1))
+            edits = banded_edits(self.texts[i][start : start + int(self.size[p])], text, b * (most + 1), (n + 1) * (most + 1))
             if edits <= most:
                 found[self.ids[i]] = min(edits, found.get(self.ids[i], edits))
-        return partly | whole
 
 
 class ExactIndex:

@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-# Distinct words whose counts one worker keeps.
-CACHE_WORDS = 1_000_000
+# Characters, about, of the words whose counts one worker keeps, with 100 for each word.
+CACHE_CHARS = 100_000_000
+# Longer words hardly recur and aren't kept.
+LONG_WORD = 200
 
 _CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _counters: dict[int, PieceCounter] = {}
@@ -53,6 +55,7 @@ class PieceCounter:
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p, _ in pieces)
         self.by_line = self.by_word and not any("\n" in p for p, _ in pieces)
         self.seen: dict[str, int] = {}
+        self.size = 0
 
     def best(self, text: str) -> int:
         """Number of pieces on the best path through ``text``, spaces given as ``▁``."""
@@ -84,9 +87,13 @@ class PieceCounter:
     def word(self, word: str) -> int:
         n = self.seen.get(word)
         if n is None:
-            if len(self.seen) >= CACHE_WORDS:
-                self.seen.clear()
-            n = self.seen[word] = self.best(word)
+            n = self.best(word)
+            if len(word) <= LONG_WORD:
+                if self.size > CACHE_CHARS:
+                    self.seen.clear()
+                    self.size = 0
+                self.seen[word] = n
+                self.size += len(word) + 100
         return n
 
     def count(self, text: str | None) -> int:

@@ -15,8 +15,10 @@ from itertools import chain, filterfalse
 import numpy as np
 import pyarrow as pa
 
-# Words after which a worker's memory starts anew; those of the last one are still at hand.
-CACHE_WORDS = 200_000
+# Bytes, about, after which a worker's memory starts anew; words of the last one are still at hand.
+CACHE_BYTES = 40_000_000
+# Texts with a longer word are encoded whole and not remembered: they may have no spaces at all.
+LONG_WORD = 200
 # New words encoded in one call.
 JOINED_WORDS = 200
 # Texts encoded together, by characters, so that a batch of long texts stays small.
@@ -47,6 +49,7 @@ class WordEncoder:
         self.mark = next(((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip or t.single_word)), None)
         # By what stands before a word: the ids in use and those kept from the time before.
         self.known: dict[str, tuple[dict[str, bytes], dict[str, bytes]]] = {"": ({}, {}), " ": ({}, {})}
+        self.size = {"": 0, " ": 0}
 
     @classmethod
     def of(cls, definition: str) -> WordEncoder:
@@ -75,16 +78,21 @@ class WordEncoder:
     def _learned(self, parts: Iterable[list[str]], before: str) -> dict[str, bytes]:
         """Ids by word, for all words of ``parts`` at least, as they are after ``before``."""
         now, old = self.known[before]
-        if len(now) > CACHE_WORDS:
+        if self.size[before] > CACHE_BYTES:
             now, old = self.known[before] = {}, now
+            self.size[before] = 0
         missing = set(filterfalse(now.__contains__, chain.from_iterable(parts)))
-        now.update({w: old[w] for w in missing & old.keys()})
-        now.update((w[len(before) :], ids) for w, ids in self._word_ids([before + w for w in missing - old.keys()]))
+        new = {w: old[w] for w in missing & old.keys()}
+        new.update((w[len(before) :], ids) for w, ids in self._word_ids([before + w for w in missing - old.keys()]))
+        now.update(new)
+        # An entry takes about 150 bytes besides those of its word and ids.
+        self.size[before] += 150 * len(new) + sum(map(len, new)) + sum(map(len, new.values()))
         return now
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian uint32 ids of each text."""
         parts = [None if _UNSAFE.search(t) else t.split(" ") for t in texts]
+        parts = [None if p is None or max(map(len, p)) > LONG_WORD else p for p in parts]
         firsts = [p.pop(0) if p else None for p in parts]
         first = self._learned([[w for w in firsts if w is not None]], "")
         later = self._learned(filter(None, parts), " ").__getitem__

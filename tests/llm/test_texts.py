@@ -53,7 +53,7 @@ def library_ids(name):
 @needs_vocabularies
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_words_give_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokens, "CACHE_WORDS", 3)  # the memory starts anew all the time
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 500)  # the memory starts anew all the time
     encoder = tokens.WordEncoder(tokens.read_tokenizer(path(name)))
     for _ in range(3):
         assert encoder.encode([t or "" for t in TEXTS]) == [x[:-1].tobytes() for x in library_ids(name)]
@@ -188,6 +188,16 @@ def test_leaks_with_edits_and_blocks(spark, docs, none):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == decontaminate.find_leaks(none, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("around", [0, 5])
+def test_leaks_in_a_million_dashes(around):
+    passage = b"some words before " * around + b"-" * 200 + b" and some after" * around
+    index = decontaminate.PassageIndex([(7, passage)])
+    assert index.search(b"-" * 1_000_000) == {7: 0}
+    # Across the end of a slice, and with an edit in the words.
+    copy = passage.replace(b"-" * 200, b"-" * 199 + b"+")
+    assert index.search(b"x " * (decontaminate.SLICE // 2 - 50) + copy + b" y" * 40_000) == {7: 0 if copy == passage else 1}
+
+
 def test_leaks_of_parts_and_short_passages(spark):
     passage = " ".join(f"{a} {b}" for a in ("Seven", "grey", "boats", "left", "the", "old") for b in ("harbour", "before", "first", "light"))
     replaced = f"{passage[:105]}something else{passage[120:230]}no more{passage[240:]}"
