@@ -24,6 +24,7 @@ from reportflow.runtime import materialize, new_workspace
 SCALE = 256
 PIVOTS = 512  # at most
 BLOCK_ROWS = 8192  # vectors of a group solved in one task, about
+SLICE_ROWS = 256  # queries whose scores a worker holds at a time
 
 
 def integer_vectors(vectors: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each query to the blocks of every group that may hold one of its best."""
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             q = np.pad(_matrix(batch.column("v"), width), ((0, 0), (0, 1)))
             far = _distances(q, pivots[cells])
             reach = np.sort(far[:, known_cell] + known_radius, axis=1)[:, min(k, len(known_radius) - 1)]
@@ -134,7 +135,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
                     ["vec_id", "v", "cell", "block"],
                 )
 
-    asked = integer_vectors(queries)
+    # A query that is stored several times is asked once for each of its vectors.
+    asked = integer_vectors(queries).distinct()
     per_task = F.pmod(F.xxhash64("vec_id"), F.lit(-(-max(asked.count(), 1) // BLOCK_ROWS))).cast("int")
     routed = asked.mapInArrow(route, "vec_id bigint, v array<bigint>, cell int, block int").withColumn("part", per_task)
     routed = materialize(routed, f"{path}/routed")
@@ -146,8 +148,9 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
         if asked.num_rows and held.num_rows:
             q, x = (_matrix(t.column("v").combine_chunks(), width) for t in (asked, held))
             own = asked.column("vec_id").to_numpy()
-            row, ids, scores = best_matches(q, own, x, held.column("vec_id").to_numpy(), k)
-            found = own[row], ids, scores
+            slices = [slice(at, at + SLICE_ROWS) for at in range(0, len(q), SLICE_ROWS)]
+            best = [(own[s], best_matches(q[s], own[s], x, held.column("vec_id").to_numpy(), k)) for s in slices]
+            found = [np.concatenate(c) for c in zip(*((ids[row], near, scores) for ids, (row, near, scores) in best))]
         else:
             found = [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
