@@ -32,6 +32,7 @@ class ImportRun:
 
     ``transform`` changes the typed rows before they are merged. It may add, drop and compute
     columns, but must keep the merge key and ``cts_job_id``; tables get the schema it returns.
+    ``added`` names a further table column, a map of all report columns that the spec lacks.
     """
 
     def __init__(
@@ -41,6 +42,7 @@ class ImportRun:
         workspace: str | None = None,
         scope: str = "",
         transform: Callable[[DataFrame], DataFrame] | None = None,
+        added: str | None = None,
     ):
         self.inputs = inputs
         self.spark = inputs.spark
@@ -48,7 +50,9 @@ class ImportRun:
         self.workspace = workspace or new_workspace(self.spark, spec.name)
         self.transform = transform or (lambda rows: rows)
         # The spec as its tables have it; ``spec`` itself describes the report files.
-        self.table = replace(spec, schema=self.transform(self.spark.createDataFrame([], spec.schema)).schema)
+        self.added = [added] if added else []
+        typed = self.spark.createDataFrame([], spec.schema).withColumns({c: F.lit(None).cast("map<string,string>") for c in self.added})
+        self.table = replace(spec, schema=self.transform(typed).schema)
         self.store = TableStore(self.spark, f"{self.workspace}/tables", self.table.schema, scope)
 
     def release(self) -> None:
@@ -121,7 +125,7 @@ class ImportRun:
         files = job_report_files(self.inputs.events, self.spec).join(
             loadable.select(F.col("id").alias(LINEAGE_COLUMN), "table_name", SEQ), LINEAGE_COLUMN
         )
-        return scan_reports(self.inputs.lines, files, self.spec)
+        return scan_reports(self.inputs.lines, files, self.spec, added=next(iter(self.added), None))
 
     @cached_property
     def raw_source(self) -> DataFrame:
@@ -129,7 +133,7 @@ class ImportRun:
         return self.raw_rows().cache()
 
     def _conform(self, raw: DataFrame) -> DataFrame:
-        typed = conform_to_schema(raw, self.spec, keep=["file", "line_no", "table_name", SEQ])
+        typed = conform_to_schema(raw, self.spec, keep=["file", "line_no", "table_name", SEQ, *self.added])
         return self.transform(typed).withColumn(UNIT_JOB, F.col(LINEAGE_COLUMN))
 
     @cached_property

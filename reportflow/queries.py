@@ -28,6 +28,7 @@ from reportflow.operators.merge import merge_on_completeness, merge_tables
 from reportflow.operators.sequence import SEQ, UNIT_JOB
 from reportflow.plans.declared import DeclaredRun
 from reportflow.plans.imports import ImportRun, import_once_per_job, merge_once_per_job
+from reportflow.plans.history import representatives, table_history as _history
 from reportflow.plans.inputs import Inputs
 from reportflow.plans import outcomes
 from reportflow.sources.events import latest_delivery_per_job as _latest
@@ -285,6 +286,14 @@ def import_quality_reports(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*TABLE_COLUMNS)
 
 
+def import_every_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every quality job with the report columns that the tables don't know, as a map."""
+    i = _inputs(spark, folder)
+    i = replace(i, current=i.current.withColumn("added", F.expr("cast(map() AS map<string,string>)")))
+    rows, _ = import_once_per_job(ImportRun(i, scope=trial_scope(), added="added"))
+    return rows.select(*TABLE_COLUMNS, "added")
+
+
 def import_report_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Load every quality job from its report files, opened by manifest path below ``root``."""
     i, path = _inputs(spark, folder), new_workspace(spark, "report-files")
@@ -394,7 +403,19 @@ def retract_image_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_quality_to_taxa(spark: SparkSession, folder: str) -> DataFrame:
     """Imported genome quality beside the taxon calls for the same genomes of each user."""
-    return outcomes.link_quality_to_taxa(import_quality_reports(spark, folder), import_with_spec(spark, folder))
+    return outcomes.link_quality_to_taxa(*_quality_and_taxa(spark, folder))
+
+
+def _quality_and_taxa(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of both kinds of tables after an import that writes none."""
+    r = _run(spark, folder)
+    taxa = ImportRun(r.inputs, registry_spec(r.inputs.importers, "taxcall"))
+    return merge_once_per_job(r).rows, merge_once_per_job(taxa, empty_start=True).rows
+
+
+def representative_genomes(spark: SparkSession, folder: str, rank: str = "genus") -> DataFrame:
+    """Each user's best genome of every genus, or of another rank, after an import."""
+    return representatives(*_quality_and_taxa(spark, folder), rank)
 
 
 def quarantine_import(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,6 +491,11 @@ def table_growth_daily(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.table_growth(_run(spark, folder))
 
 
+def table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version that a table row had during an import, with the time it was valid."""
+    return _history(_run(spark, folder))
+
+
 def stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
     """Genomes whose loaded values come from an older job than another that reported them."""
     return outcomes.stale_overwrites(_run(spark, folder))

@@ -9,7 +9,7 @@ hot file's partition when one file holds a large share of all lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.functions.text import _regex_literal, clean_cell, split_cells
@@ -43,11 +43,18 @@ def data_lines(lines: DataFrame, separator: str) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & filled)
 
 
+def _unknown_columns(spec: ReportSpec) -> Column:
+    """Name and first place of the columns in a header that the spec's schema lacks."""
+    names = F.array_distinct(F.filter("header_cells", lambda c: (c != "") & ~c.isin(spec.columns)))
+    return F.transform(names, lambda c: F.struct(c.alias("name"), F.array_position("header_cells", c).cast("int").alias("place")))
+
+
 def scan_reports(
     lines: DataFrame,
     files: DataFrame,
     spec: ReportSpec,
     columns: list[str] | None = None,
+    added: str | None = None,
 ) -> DataFrame:
     """All data rows of the given files as strings, bound by header name.
 
@@ -55,6 +62,7 @@ def scan_reports(
     the job id), which are kept. Returns file, line_no, the carried columns and the
     requested report columns (default: the spec's report columns); a column the
     file's header lacks is NULL, as are empty cells and missing trailing cells.
+    ``added`` names a map for the filled cells of all columns that the spec doesn't know.
     """
     columns = columns or spec.report_columns
     carried = [c for c in files.columns if c != "file"]
@@ -66,6 +74,7 @@ def scan_reports(
         "file",
         *carried,
         *[F.array_position("header_cells", F.lit(c)).cast("int").alias(f"_i{k}") for k, c in enumerate(columns)],
+        *([_unknown_columns(spec).alias("_added")] if added else []),
     )
     data = data_lines(lines, spec.separator).select("file", "line_no", "text")
     rows = data.join(per_file, "file").select(
@@ -74,7 +83,10 @@ def scan_reports(
         *carried,
         split_cells(F.col("text"), spec.separator, spec.quoted_fields).alias("_cells"),
         *[f"_i{k}" for k in range(len(columns))],
+        *(["_added"] if added else []),
     )
+    others = F.transform("_added", lambda c: F.struct(c["name"], clean_cell(F.try_element_at("_cells", c["place"])).alias("cell")))
+    filled = F.map_from_entries(F.filter(others, lambda c: c["cell"].isNotNull()))
     picked = rows.select(
         "file",
         "line_no",
@@ -83,7 +95,8 @@ def scan_reports(
             F.when(F.col(f"_i{k}") > 0, F.try_element_at("_cells", F.col(f"_i{k}"))).alias(f"_r{k}")
             for k in range(len(columns))
         ],
+        *([filled.alias(added)] if added else []),
     )
     return picked.select(
-        "file", "line_no", *carried, *[clean_cell(F.col(f"_r{k}")).alias(c) for k, c in enumerate(columns)]
+        "file", "line_no", *carried, *[clean_cell(F.col(f"_r{k}")).alias(c) for k, c in enumerate(columns)], *([added] if added else [])
     )
