@@ -1,8 +1,9 @@
-"""Token ids of whole texts, cached by word.
+"""Token ids of whole texts, remembered by word.
 
-Byte-pair tokenizers never merge across the start of a white-space run, so a text may
-be cut before a single space and its parts encoded on their own. Most parts recur, so
-each worker keeps the ids of those it has seen and calls the tokenizer for new ones.
+Byte-pair tokenizers split a text into words before they merge anything. So a text may be cut
+before a single space, and between a Latin letter and an ASCII sign or digit, and its parts
+encoded on their own. Most parts recur: Arrow cuts a batch of texts and lists its distinct
+parts, each worker remembers the ids of those it has seen, and the tokenizer gets new ones only.
 """
 
 from __future__ import annotations
@@ -10,22 +11,26 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, filterfalse
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes, about, after which a worker's memory starts anew; words of the last one are still at hand.
-CACHE_BYTES = 40_000_000
-# Texts with a longer word are encoded whole and not remembered: they may have no spaces at all.
+CACHE_BYTES = 80_000_000
+# Longer words aren't remembered: they may be whole texts without spaces.
 LONG_WORD = 200
 # New words encoded in one call.
 JOINED_WORDS = 200
 # Texts encoded together, by characters, so that a batch of long texts stays small.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 4_000_000
 
 # A space with white space (or the end) on both sides belongs to a run that must stay whole.
 _UNSAFE = re.compile(r" (?!\S)(?<!\S )")
+# Letters up to U+024F but for the dotted capital I, whose lower case ends with a combining mark.
+_LETTER_THEN_SIGN = r"([a-zA-Z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}])([!-@\[-`{-~])"
+_CUT = "\0"
 
 _encoders: dict[int, WordEncoder] = {}
 
@@ -46,10 +51,13 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         # A special token cuts a text before anything else is done to it, so words joined by it
         # keep their ids; one call for many words costs less than a call for each.
-        self.mark = next(((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip or t.single_word)), None)
-        # By what stands before a word: the ids in use and those kept from the time before.
-        self.known: dict[str, tuple[dict[str, bytes], dict[str, bytes]]] = {"": ({}, {}), " ": ({}, {})}
-        self.size = {"": 0, " ": 0}
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.mark = next(((t.content, i) for i, t in added.items() if t.special and not (t.lstrip or t.rstrip or t.single_word)), None)
+        # Texts with one of these stay whole.
+        self.uncut = re.compile("|".join([_UNSAFE.pattern, _CUT, *(re.escape(t.content) for t in added.values())]))
+        # Ids by word: those in use and those kept from the time before.
+        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.size = 0
 
     @classmethod
     def of(cls, definition: str) -> WordEncoder:
@@ -63,41 +71,51 @@ class WordEncoder:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return [np.array(x, "<u4").tobytes() for x in ids]
 
-    def _word_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    def _new_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Words with their ids; in any order."""
-        text, mark = self.mark or ("", None)
-        alone = [w for w in words if text in w]
+        joined = [] if self.mark is None else [w for w in words if len(w) <= LONG_WORD]
+        alone = [w for w in words if self.mark is None or len(w) > LONG_WORD]
         yield from zip(alone, self._ids(alone))
-        words = [w for w in words if text not in w]
-        joined = [text.join([*words[i : i + JOINED_WORDS], ""]) for i in range(0, len(words), JOINED_WORDS)]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), "<u4")
-        ends, data = (4 * np.flatnonzero(flat == mark)).tolist(), flat.tobytes()
-        yield from zip(words, [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)])
-
-    def _learned(self, parts: Iterable[list[str]], before: str) -> dict[str, bytes]:
-        """Ids by word, for all words of ``parts`` at least, as they are after ``before``."""
-        now, old = self.known[before]
-        if self.size[before] > CACHE_BYTES:
-            now, old = self.known[before] = {}, now
-            self.size[before] = 0
-        missing = set(filterfalse(now.__contains__, chain.from_iterable(parts)))
-        new = {w: old[w] for w in missing & old.keys()}
-        new.update((w[len(before) :], ids) for w, ids in self._word_ids([before + w for w in missing - old.keys()]))
-        now.update(new)
+        if joined:
+            text, mark = self.mark
+            calls = [text.join([*joined[i : i + JOINED_WORDS], ""]) for i in range(0, len(joined), JOINED_WORDS)]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(calls, add_special_tokens=False)]
+            flat = np.fromiter(chain.from_iterable(ids), "<u4")
+            ends, data = (4 * np.flatnonzero(flat == mark)).tolist(), flat.tobytes()
+            yield from zip(joined, [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)])
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each of some distinct words, from memory where it has them."""
+        if self.size > CACHE_BYTES:
+            self.known, self.size = ({}, self.known[0]), 0
+        now, old = self.known
+        ids = list(map(now.get, words))
+        missing = [w for w, x in zip(words, ids) if x is None]
+        new = {w: old[w] for w in missing if w in old}
+        new.update(self._new_ids([w for w in missing if w not in new]))
+        kept = {w: x for w, x in new.items() if len(w) <= LONG_WORD}
+        now.update(kept)
         # An entry takes about 150 bytes besides those of its word and ids.
-        self.size[before] += 150 * len(new) + sum(map(len, new)) + sum(map(len, new.values()))
-        return now
+        self.size += 150 * len(kept) + sum(map(len, kept)) + sum(map(len, kept.values()))
+        return [new[w] if x is None else x for w, x in zip(words, ids)]
+
+    def _cut_ids(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of texts that may be cut."""
+        cut = pc.replace_substring_regex(pa.array(texts, pa.large_string()), _LETTER_THEN_SIGN, rf"\1{_CUT}\2")
+        parts = pc.split_pattern(pc.replace_substring(cut, " ", f"{_CUT} "), _CUT)
+        words = parts.values.dictionary_encode()
+        ids = pa.array(self._word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        _, places, data = ids.take(words.indices).buffers()
+        ends = np.frombuffer(places, np.int64)[parts.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return (bytes(data[a:b]) for a, b in zip(ends, ends[1:]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian uint32 ids of each text."""
-        parts = [None if _UNSAFE.search(t) else t.split(" ") for t in texts]
-        parts = [None if p is None or max(map(len, p)) > LONG_WORD else p for p in parts]
-        firsts = [p.pop(0) if p else None for p in parts]
-        first = self._learned([[w for w in firsts if w is not None]], "")
-        later = self._learned(filter(None, parts), " ").__getitem__
-        whole = iter(self._ids([t for t, p in zip(texts, parts) if p is None]))
-        return [next(whole) if p is None else first[w] + b"".join(map(later, p)) for w, p in zip(firsts, parts)]
+        whole = [self.uncut.search(t) is not None for t in texts]
+        uncut = iter(self._ids([t for t, w in zip(texts, whole) if w]))
+        cut = iter(self._cut_ids([t for t, w in zip(texts, whole) if not w]) if not all(whole) else ())
+        return [next(uncut if w else cut) for w in whole]
 
 
 def encoded_batches(

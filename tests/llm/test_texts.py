@@ -59,6 +59,18 @@ def test_cached_words_give_the_ids_of_whole_texts(name, monkeypatch):
         assert encoder.encode([t or "" for t in TEXTS]) == [x[:-1].tobytes() for x in library_ids(name)]
 
 
+@needs_vocabularies
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_are_cut_only_where_no_piece_crosses(name):
+    # Made up of characters that normalisation, letter case or white-space rules treat specially.
+    signs = [*"aAbé\u0130ıßΣσ,.'!?=^ \n\t\v\x85\0001\u0662²", "'s", "'re", "\u0301", "\u0338", "  ", "\u00a0", "中文", "\u1112", "\u1161", "<|endoftext|>", "<|", "|>"]
+    chance = random.Random(7)
+    texts = ["".join(chance.choices(signs, k=chance.randint(0, 30))) for _ in range(5000)] + ["x" * 1000, "é," * 500]
+    encoder = tokens.WordEncoder(tokens.read_tokenizer(path(name)))
+    whole = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == whole
+
+
 @needs_vocabularies
 def test_packing_round_trip(docs, none):
     want = library_ids("byte_bpe_50k.json")
