@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from reportflow.runtime import materialize, new_workspace, small_side
+
 REL_TOL = 1e-6
 ABS_TOL = 1e-12
 
@@ -28,20 +30,50 @@ def values_equal(a: Column, b: Column, dtype: T.DataType, rel: float = REL_TOL,
     return both_null | F.coalesce(a.isNotNull() & b.isNotNull() & value_eq, F.lit(False))
 
 
+def in_ranges(rows: DataFrame, by: list[str]) -> DataFrame:
+    """``rows`` sorted over all tasks, with the number of the task's range as ``_range``.
+
+    Equal rows may lie in several neighbouring ranges.
+    """
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    ranges = numbered.repartitionByRange(*[F.col(c).asc_nulls_first() for c in by], "_row")
+    return ranges.withColumn("_range", F.spark_partition_id()).drop("_row")
+
+
+def ranked_rows(rows: DataFrame, groups: list[str], order: list[str], rank: str) -> DataFrame:
+    """``rows`` with their place, from 1, among those of equal ``groups`` sorted by ``order``.
+
+    NULL is a group of its own and sorts first. Rows are sorted over all tasks in ranges, and a
+    group that goes on in the next range is counted on from there, so one group with most of the
+    rows is spread as well, even if all its rows are equal.
+    """
+    # Written, as another run of the same plan may draw the ranges elsewhere.
+    ranges = materialize(in_ranges(rows, [*groups, *order]), new_workspace(rows.sparkSession, "ranks"))
+    sizes = ranges.groupBy("_range", *groups).agg(F.count("*").alias("_size"))
+    before = F.sum("_size").over(Window.partitionBy(*groups).orderBy("_range")) - F.col("_size")
+    # At most one group of each range began in an earlier one.
+    begun = sizes.withColumn("_before", before).where("_before > 0").select(*[F.col(c).alias(f"_begun_{c}") for c in ["_range", *groups]], "_before")
+    same = F.lit(True)
+    for c in ["_range", *groups]:
+        same &= F.col(c).eqNullSafe(F.col(f"_begun_{c}"))
+    inside = F.row_number().over(Window.partitionBy("_range", *groups).orderBy(*[F.col(c).asc_nulls_first() for c in order]))
+    placed = ranges.withColumn("_inside", inside).join(small_side(begun), same, "left")
+    return placed.select(*rows.columns, (F.col("_inside") + F.coalesce("_before", F.lit(0))).alias(rank))
+
+
 def diff_tables(left: DataFrame, right: DataFrame, key: str = "Name", table: str = "table_name") -> DataFrame:
     """One row per (table, key) whose rows differ between ``left`` and ``right``.
 
     NULL keys form one group per table. status is 'left_only', 'right_only' or
     'different' (row counts differ, or after sorting each side's rows by all
-    columns some pair differs). Rows of a key are ranked within the key only, so
-    no group is ever paired row by row with all others.
+    columns some pair differs). Rows are paired by their rank within the key, so
+    no row meets all others of its key, and a key with most of the rows is spread
+    over many tasks.
     """
     cols = [c for c in left.columns if c not in (table,)]
     types = {f.name: f.dataType for f in left.schema.fields}
-    order = [F.col(c).asc_nulls_first() for c in cols]
-    w = Window.partitionBy(table, key).orderBy(*order)
-    lr = left.withColumn("_r", F.row_number().over(w))
-    rr = right.select(*left.columns).withColumn("_r", F.row_number().over(w))
+    lr = ranked_rows(left, [table, key], cols, "_r")
+    rr = ranked_rows(right.select(*left.columns), [table, key], cols, "_r")
     l_ = lr.select(*[F.col(c).alias(f"l_{c}") for c in lr.columns])
     r_ = rr.select(*[F.col(c).alias(f"r_{c}") for c in rr.columns])
     cond = (

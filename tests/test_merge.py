@@ -2,9 +2,10 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from reportflow.operators.compare import diff_tables
+from reportflow.operators.compare import diff_tables, in_ranges, ranked_rows
 from reportflow.operators.merge import merge_on_completeness, merge_tables
 from reportflow.operators.sequence import SEQ, UNIT, UNIT_JOB, apply_units
 
@@ -111,3 +112,28 @@ def test_diff_tables_tolerance_and_nan(spark):
                                    ("t", None, 2.0), ("t", "r", 1.0)], schema)
     got = {(r["Name"], r["status"]) for r in diff_tables(left, right).collect()}
     assert got == {("b", "different"), ("c", "different"), ("l", "left_only"), ("r", "right_only")}
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Small partitions stay apart, as large ones do."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
+def test_rows_of_one_key_are_ranked_over_many_tasks(spark, uncoalesced):
+    # Most rows have no name, and a third of those are equal.
+    rows = spark.range(30_000).selectExpr(
+        "'t' as table_name", "if(id % 10 = 0, concat('g', id % 70), null) as Name", "if(id % 3 = 0, 7, id * 7919 % 30000) as size"
+    )
+    ranked = ranked_rows(rows.repartition(6), ["table_name", "Name"], ["size"], "place").toPandas()
+    for _, group in ranked.groupby("Name", dropna=False):
+        group = group.sort_values("place")
+        assert list(group.place) == list(range(1, len(group) + 1)) and group["size"].is_monotonic_increasing
+    shares = in_ranges(rows.where("Name is null and size = 7"), ["table_name", "Name", "size"]).groupBy("_range").count().toPandas()
+    assert len(shares) == 8 and shares["count"].max() < 3 * shares["count"].mean()
+    assert diff_tables(rows, rows.repartition(5)).isEmpty()
+    changed = rows.withColumn("size", F.expr("if(Name is null and size = 7919, 7920, size)"))
+    assert [(r.Name, r.status) for r in diff_tables(rows, changed).collect()] == [(None, "different")]
