@@ -87,13 +87,22 @@ class Words:
         self.ends = np.concatenate([spaces, [len(data)]]) if len(data) else spaces
         self.row = np.repeat(np.arange(len(parts)), self.counts)
         self.place = np.arange(len(self.row)) - np.repeat(np.cumsum(self.counts) - self.counts, self.counts)
-        power, self.inverse = _power_tables(len(data) + 1)
-        self.sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(code[data] * power[: len(data)], dtype=np.uint64)]) for code in _BYTE]
+        self.data, (self.power, self.inverse) = data, _power_tables(len(data) + 1)
+        self.sums: dict[int, np.ndarray] = {}
+
+    def _sums(self, code: int) -> np.ndarray:
+        """Running sums of one of the two hashes, made when first asked for."""
+        if code not in self.sums:
+            sums = self.sums[code] = np.zeros(len(self.data) + 1, np.uint64)
+            np.multiply(_BYTE[code][self.data], self.power[: len(self.data)], out=sums[1:])
+            np.cumsum(sums, out=sums)
+        return self.sums[code]
 
     def hashes(self, first: np.ndarray, words: int, code: int = 0) -> np.ndarray:
         """Hash of the ``words`` words from each of the places ``first`` of the buffer."""
         start, end = self.starts[first], self.ends[first + words - 1]
-        h = (self.sums[code][end] - self.sums[code][start]) * self.inverse[start]
+        sums = self._sums(code)
+        h = (sums[end] - sums[start]) * self.inverse[start]
         h ^= h >> np.uint64(32)
         h *= np.uint64(0xD6E8FEB86659FD93)
         return h ^ (h >> np.uint64(32))
