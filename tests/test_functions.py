@@ -1,15 +1,18 @@
 """Column expressions checked against plain Python on hand-picked and odd values."""
 
 import math
+import re
 import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
 from brute_force import to_float, to_int, unwrap
-from reportflow.operators.lineage import split_lineage
+from reportflow.operators.checks import lost_casts, validate_report_rows
+from reportflow.operators.lineage import conform_to_schema, split_lineage
 from reportflow.functions.casts import float_from_text, int_from_text
 from reportflow.functions.text import clean_cell, first_control_char, has_zone_designator, split_cells, strip_white_space
+from reportflow.spec import QUALITY_SPEC
 
 INT_TEXT = ["12", "+7", "12.7", "-12.7", ".5", "5.", "1e3", "abc", "2147483648", "-2147483648", " 12 ",
             "\t12\n", "12.0", "", ".", "+", "-0", "007", None, "1 2", "99999999999999999999"]
@@ -96,3 +99,12 @@ def test_split_lineage(spark):
     got = split_lineage(rows).orderBy("i")
     assert got.columns == ["i", "domain", "phylum", "class", "genus", "note"]
     assert [tuple(r)[1:5] for r in got.collect()] == list(cases.values())
+
+
+def test_casts_of_a_whole_report_stay_compilable(spark):
+    # The JVM never compiles a method over 8000 bytes, and interprets it for every row.
+    rows = spark.range(1).select(*[F.col("id").cast("string").alias(f.name) for f in QUALITY_SPEC.schema.fields], F.lit("f").alias("file"), F.lit(1).alias("line_no"))
+    mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    for checked in (conform_to_schema(rows, QUALITY_SPEC), lost_casts(rows, QUALITY_SPEC), validate_report_rows(rows, QUALITY_SPEC)):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", checked._jdf.queryExecution().explainString(mode))
+        assert sizes and max(map(int, sizes)) < 8000
