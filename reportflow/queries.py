@@ -32,7 +32,7 @@ from reportflow.plans.history import representatives, table_history as _history
 from reportflow.plans.inputs import Inputs
 from reportflow.plans import outcomes
 from reportflow.sources.events import latest_delivery_per_job as _latest
-from reportflow.runtime import new_workspace
+from reportflow.runtime import materialize, new_workspace
 from reportflow.sources.files import read_report_lines
 from reportflow.sources.reports import report_files, scan_reports
 from reportflow.spec import QUALITY_SPEC, ReportSpec, table_schema
@@ -356,7 +356,8 @@ def import_insert_only(spark: SparkSession, folder: str) -> DataFrame:
 def import_dedup_source(spark: SparkSession, folder: str) -> DataFrame:
     """Load every quality job once, each job's rows first reduced to one per Name."""
     r = _run(spark, folder)
-    out = r.apply(r.job_units(), source=outcomes.dedup_source(r.source), label="dedup")
+    source = materialize(outcomes.dedup_source(r.source), f"{r.workspace}/dedup/source")
+    out = r.apply(r.job_units(), source=source, label="dedup")
     r.record_rejections(out)
     return r.publish(out).select(*TABLE_COLUMNS)
 
