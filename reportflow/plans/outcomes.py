@@ -210,9 +210,11 @@ def import_new_deliveries(inputs: Inputs, ledger: Ledger, scope: str = "") -> Im
     new = ledger.new(inputs.events).persist()
     try:
         run = ImportRun(replace(inputs, events=new, current=None), scope=scope)
-        outcome = merge_once_per_job(run)
+        # Looked up once: each look asks the catalog about every table and lists its files.
+        start = run.target()
+        outcome = run.apply(run.job_units(), target=start, label="jobs")
         run.record_rejections(outcome)
-        run.publish(outcome, commit=lambda folders: ledger.commit(new, folders))
+        run.publish(outcome, start=start, commit=lambda folders: ledger.commit(new, folders))
         return run
     finally:
         new.unpersist()
