@@ -44,6 +44,24 @@ def test_files_with_odd_names_and_large_ones(spark, tmp_path):
         read_report_lines(spark, f"{tmp_path}/", spark.createDataFrame([("gone.tsv",)], "file string"), f"{tmp_path}/none")
 
 
+def test_many_small_files_take_few_tasks(spark, tmp_path):
+    os.makedirs(tmp_path / "many")
+    for n in range(200):
+        (tmp_path / "many" / f"{n}.tsv").write_text(f"line {n}\n")
+    files = spark.createDataFrame([(f"many/{n}.tsv",) for n in range(200)], "file string")
+    option = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    context, before = spark.sparkContext, spark.conf.get(option)
+    context.setJobGroup("many-files", "opening many files")
+    try:
+        assert read_report_lines(spark, f"{tmp_path}/", files, f"{tmp_path}/work").count() == 200
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("many-files") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 100
+    assert spark.conf.get(option) == before
+
+
 def rows_of(spark, name, genomes):
     rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in QUALITY_SPEC.schema.fields if f.name != "Name"]
     return spark.createDataFrame([(name, g) for g in genomes], "table_name string, Name string").select("*", *rest)
