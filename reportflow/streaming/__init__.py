@@ -2,8 +2,8 @@
 
 Events are read as a file stream with the declared event schema (never inferred).
 Progress lives in each query's checkpoint, so a stopped query restarts where it
-left off: routing and validation keep their de-duplication state there, the
-first-delivery filter keeps the set of seen job ids in its state store, and the
+left off: routing and validation keep their de-duplication state there, as does the
+first-delivery filter with the job ids it has seen, and the
 streaming import commits one table snapshot per micro-batch, keyed by batch id,
 so a replayed micro-batch is recognised and never applied twice.
 """
@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reportflow.operators.checks import check_event_fields, check_tz_aware
 from reportflow.operators.jobs import registry_by_image
@@ -71,32 +70,24 @@ FIRST_SCHEMA = T.StructType(
 def first_delivery_stream(events: DataFrame) -> DataFrame:
     """Each job once, at its first delivery; later deliveries are dropped however late.
 
-    The seen job ids are the operator's state (no timeout), kept in the checkpoint.
-    Within a micro-batch the earliest delivery by (received_at, delivery_id) wins.
+    The seen job ids are the stream's de-duplication state (no time limit), kept in the
+    checkpoint. Within a micro-batch the earliest delivery by (received_at, delivery_id) wins:
+    each task reduces its jobs to these before the state is asked.
     """
 
-    # Defined here so that it is shipped to the Python workers with the query.
-    def first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        first = pdf.sort_values(["received_at", "delivery_id"]).head(1)
-        state.update((True,))
-        yield first[["id", "delivery_id", "received_at", "image"]]
+    # Defined here so that they are shipped to the Python workers with the query.
+    def earliest(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("received_at", "ascending"), ("delivery_id", "ascending")])
+        places = pa.table({"id": rows["id"], "place": pa.array(range(rows.num_rows), pa.int64())})
+        return rows.take(places.group_by("id").aggregate([("place", "min")])["place_min"])
 
-    return (
-        events.select("id", "delivery_id", "received_at", "image")
-        .groupBy("id")
-        .applyInPandasWithState(
-            first_delivery,
-            outputStructType=FIRST_SCHEMA,
-            stateStructType="seen boolean",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
+    def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [earliest(pa.Table.from_batches([b])) for b in batches]
+        if found:
+            yield from earliest(pa.concat_tables(found)).to_batches()
+
+    jobs = events.select(*FIRST_SCHEMA.names).repartition("id")
+    return jobs.mapInArrow(first_deliveries, FIRST_SCHEMA).dropDuplicates(["id"])
 
 
 def run_available(stream: DataFrame, sink: str, checkpoint: str) -> None:
