@@ -27,7 +27,7 @@ from reportflow.operators.jobs import VALID_TABLE
 from reportflow.operators.sequence import SEQ, UNIT, UNIT_JOB, MergeOutcome, apply_units
 from reportflow.plans.imports import ImportRun, import_once_per_job, merge_once_per_job
 from reportflow.plans.inputs import Inputs
-from reportflow.runtime import materialize
+from reportflow.runtime import materialize, small_side
 from reportflow.sources.events import latest_delivery_per_job
 from reportflow.sources.ledger import Ledger
 from reportflow.sources.reports import data_lines
@@ -195,7 +195,7 @@ def import_in_batches(run: ImportRun, period: str = "month") -> DataFrame:
     if failures:
         run.spark.createDataFrame(failures, "id string, reason string").write.parquet(f"{run.workspace}/failed_jobs")
     names = [r[0] for r in run.loadable.select("table_name").distinct().collect()]
-    loaded = run.spark.createDataFrame([(n,) for n in names], "table_name string")
+    loaded = small_side(run.spark.createDataFrame([(n,) for n in names], "table_name string"))
     written = run.store.write(tables.join(loaded, "table_name", "left_semi"), names)
     return written.unionByName(run.target().join(loaded, "table_name", "left_anti"))
 
@@ -252,7 +252,7 @@ def retract_digest(inputs: Inputs, digest: str | None = None, scope: str = "") -
         digest = ranked[1]["image_digest"] if len(ranked) > 1 else None
     gone = materialize(jobs.where(F.col("image_digest") == digest).select("id"), f"{run.workspace}/retracted_jobs")
     names = [r[0] for r in run.loadable.join(gone, "id", "left_semi").select("table_name").distinct().collect()]
-    affected = run.spark.createDataFrame([(n,) for n in names], "table_name string")
+    affected = small_side(run.spark.createDataFrame([(n,) for n in names], "table_name string"))
     left = run.job_units().join(gone.select(F.col("id").alias(UNIT)), UNIT, "left_anti").join(affected, "table_name", "left_semi")
     redone = run.apply(left, target=run.target().join(affected, "table_name", "left_semi"), label="without")
     run.record_rejections(redone, "rejected_without")

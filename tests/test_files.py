@@ -109,3 +109,13 @@ def test_a_repeated_run_changes_nothing(spark, data_dir, tmp_path, monkeypatch):
     again = inputs.events.limit(40).withColumn("delivery_id", F.col("delivery_id") + 10**9)
     late = outcomes.import_new_deliveries(replace(inputs, events=inputs.events.union(again)), ledger, "ledger_test_")
     assert late.inputs.events.count() == 40
+
+
+def test_publishing_sends_no_rows_around_to_pick_tables(spark, data_dir, monkeypatch):
+    run, plans = ImportRun(Inputs.load(spark, f"{data_dir}/sf0.001"), scope="plan_test_"), []
+    outcome = run.apply(run.job_units(), key=["Name", "cts_job_id"])
+    monkeypatch.setattr(TableStore, "write", lambda self, rows, names, commit=None: plans.append(rows) or rows)
+    run.publish(outcome)
+    plan = plans[0]._jdf.queryExecution().sparkPlan().toString()
+    picks = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert picks and all("BroadcastHashJoin" in line for line in picks)
