@@ -1,7 +1,6 @@
 """Single merges of one source batch into many destination tables.
 
-Each destination table receives all of its source rows as one merge (one unit per
-table in the engine of ``reportflow.operators.sequence``). ``merge_on_condition``
+Each destination table receives all of its source rows as one merge. ``merge_on_condition``
 handles a caller-given predicate that is not a plain key equality.
 """
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.operators.sequence import SEQ, UNIT, UNIT_JOB, MergeOutcome, apply_units
-from reportflow.runtime import materialize
+from reportflow.runtime import materialize, small_side
 
 T_NAME = "table_name"
 
@@ -55,10 +54,38 @@ def merge_tables(
     Upsert: a table where some target row matches two or more source rows stays
     unchanged; otherwise matched rows are replaced whole and the rest inserted.
     Insert-only (``update=False``): source rows whose key is NULL or absent are added.
+    ``source`` is read several times, so store it first if it takes long to compute.
     """
-    src, units = table_units(source.select(T_NAME, *columns))
-    src = materialize(src, f"{workspace}/source")
-    return apply_units(src, target.select(T_NAME, *columns), units, key, columns, workspace, update=update)
+    src, tgt = source.select(T_NAME, *columns), target.select(T_NAME, *columns)
+    if update:
+        return _upsert(src, tgt, key, workspace)
+    src, units = table_units(src)
+    return apply_units(src, tgt, units, key, columns, workspace, update=False)
+
+
+def _upsert(source: DataFrame, target: DataFrame, key: list[str], workspace: str) -> MergeOutcome:
+    """One upsert for each table.
+
+    All source rows of an accepted table end up in it, so only keys are compared and no
+    source row is moved. A key that the target holds ``g`` times takes its row ``g`` times.
+    """
+    by = [T_NAME, *key]
+    g = target.dropna(subset=key).groupBy(*by).agg(F.count(F.lit(1)).alias("g"))
+    c = source.dropna(subset=key).groupBy(*by).agg(F.count(F.lit(1)).alias("c"))
+    matched = materialize(g.join(c, by), f"{workspace}/matched")
+    refused = small_side(matched.where("c > 1").select(T_NAME).distinct())
+    taken = matched.join(refused, T_NAME, "left_anti")
+    new = source.join(refused, T_NAME, "left_anti")
+    copies = new.join(small_side(taken.where("g > 1").select(*by, "g")), by).withColumn("_copy", F.explode(F.expr("array_repeat(true, int(g) - 1)")))
+    kept = target.join(taken.select(*by), by, "left_anti")
+    units = table_units(source)[1].join(refused.withColumn("_refused", F.lit(True)), T_NAME, "left")
+    units = units.withColumn("applied", F.col("_refused").isNull()).drop("_refused").cache()
+    stats = c.join(refused, T_NAME, "left_anti").join(g, by, "left").select(
+        *by, F.lit(1).alias("n_app"), F.coalesce("g", F.lit(0)).alias("g"), F.col("c").alias("c_first"),
+        F.col(T_NAME).alias("first_job"), F.col(T_NAME).alias("last_job"),
+    )
+    rows = kept.select(source.columns).unionByName(new).unionByName(copies.select(source.columns))
+    return MergeOutcome(rows=rows, units=units, key_stats=stats)
 
 
 def merge_conflicts(source: DataFrame, target: DataFrame, key: str = "Name") -> DataFrame:

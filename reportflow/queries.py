@@ -244,7 +244,8 @@ def batch_last_job_per_key(spark: SparkSession, folder: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the batch into each destination by Name, replacing matched rows whole."""
     r = _run(spark, folder)
-    out = merge_tables(_batch_source(r), r.target(), SCHEMA_COLUMNS, ["Name"], f"{r.workspace}/upsert")
+    source = materialize(_batch_source(r), f"{r.workspace}/batch")
+    out = merge_tables(source, r.target(), SCHEMA_COLUMNS, ["Name"], f"{r.workspace}/upsert")
     return r.publish(out).select(*TABLE_COLUMNS)
 
 
@@ -252,9 +253,8 @@ def merge_insert_only(spark: SparkSession, folder: str) -> DataFrame:
     """Add only genomes a destination does not have yet."""
     r = _run(spark, folder)
     names = _seed(r)
-    out = merge_tables(
-        _batch_source(r), r.target(), SCHEMA_COLUMNS, ["Name"], f"{r.workspace}/insert", update=False
-    )
+    source = materialize(_batch_source(r), f"{r.workspace}/batch")
+    out = merge_tables(source, r.target(), SCHEMA_COLUMNS, ["Name"], f"{r.workspace}/insert", update=False)
     names += r.store.append(out.added)
     return r.store.read(names).select(*TABLE_COLUMNS)
 

@@ -33,6 +33,17 @@ def test_upsert_replaces_whole_rows_and_keeps_null_keys(spark, tmp_path):
     assert again.units.where("applied").count() == 0
 
 
+def test_upsert_stores_no_whole_rows(spark, tmp_path):
+    source = _frame(spark, [("t", f"{i}", i) for i in range(50)]).withColumn("note", F.expr("array_join(transform(sequence(1, 500), i -> uuid()), '')"))
+    source.write.parquet(str(tmp_path / "source"))
+    source = spark.read.parquet(str(tmp_path / "source"))
+    target = source.where("v < 10").unionByName(source.where("v = 3"))
+    out = merge_tables(source, target, [*COLS, "note"], ["Name"], str(tmp_path / "m"))
+    assert _rows(out.rows) == _rows(source) + Counter([("t", "3", 3)])
+    size = {d: sum(f.stat().st_size for f in (tmp_path / d).rglob("*.parquet")) for d in ("source", "m")}
+    assert size["m"] < size["source"] / 10
+
+
 def test_insert_only(spark, tmp_path):
     target = _frame(spark, [("t", "a", 1), ("t", "d", 2), ("t", "d", 3), ("t", None, 4), ("t", "z", 5)])
     source = _frame(spark, [("t", "a", 10), ("t", "d", 20), ("t", None, 40), ("t", "n", 50), ("t", "n", 51)])
