@@ -66,20 +66,13 @@ def dedup_source(source: DataFrame, key: str = "Name") -> DataFrame:
 def quarantine_import(run: ImportRun) -> DataFrame:
     """Import with rows failing any report-row check held back in a quarantine table.
 
-    The quarantine table (rows with their violations) is written to the run's
+    The quarantine table (rows as reported, with their violations) is written to the run's
     workspace; the remaining rows merge as in the once-per-job import.
     """
-    violations = validate_report_rows(run.raw_source, run.spec)
-    violations = materialize(violations, f"{run.workspace}/violations")
-    quarantined = run.raw_source.join(
-        violations.groupBy("file", "line_no").agg(
-            F.collect_list(F.struct("column", "rule", "message")).alias("violations")
-        ),
-        ["file", "line_no"],
-    )
-    quarantined.write.parquet(f"{run.workspace}/quarantine")
-    clean = run.source.join(violations.select("file", "line_no").distinct(), ["file", "line_no"], "left_anti")
-    out = run.apply(run.job_units(), source=clean, label="quarantine")
+    rows = run.checked_source()
+    held = rows.where(F.size("violations") > 0)
+    held.select("cts_job_id", "file", "line_no", "table_name", SEQ, "text.*", "violations").write.parquet(f"{run.workspace}/quarantine")
+    out = run.apply(run.job_units(), source=rows.where(F.size("violations") == 0), label="quarantine")
     run.record_rejections(out)
     return run.publish(out)
 
@@ -96,12 +89,14 @@ def strict_import(run: ImportRun, allowed: str = ALLOWED_CONTROL) -> DataFrame:
     Returns id, table_name, status ('refused', 'conflict' or 'loaded'), the number of
     ``violations``, one ``message`` and ``rows_now``, the job's rows in the tables at the end.
     """
-    found = validate_report_rows(run.raw_source, run.spec, allowed).groupBy(F.col("cts_job_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("violations"), F.max(F.struct("rule", "message")).getField("message").alias("message")
+    rows = run.checked_source(allowed)
+    last = F.array_max(F.transform("violations", lambda v: F.struct(v["rule"], v["message"])))
+    found = rows.where(F.size("violations") > 0).groupBy(F.col("cts_job_id").alias("id")).agg(
+        F.sum(F.size("violations")).alias("violations"), F.max(last).getField("message").alias("message")
     )
     found = materialize(found, f"{run.workspace}/refused_jobs")
     passed = run.job_units().join(found.select(F.col("id").alias(UNIT)), UNIT, "left_anti")
-    out = run.apply(passed, label="strict")
+    out = run.apply(passed, source=rows, label="strict")
     tables = run.publish(out)
     now = tables.groupBy(F.col("cts_job_id").alias("id")).agg(F.count(F.lit(1)).alias("rows_now"))
     applied = out.units.select(F.col(UNIT).alias("id"), "applied")
@@ -295,7 +290,8 @@ def job_outcomes(inputs: Inputs, spec_lookup) -> DataFrame:
     quality = ImportRun(inputs, QUALITY_SPEC)
     per_spec = _spec_outcomes(quality)
     if not inputs.importers.where("name = 'taxcall'").isEmpty():
-        per_spec = per_spec.unionByName(_spec_outcomes(ImportRun(inputs, spec_lookup(inputs.importers, "taxcall"))))
+        spec = spec_lookup(inputs.importers, "taxcall")
+        per_spec = per_spec.unionByName(_spec_outcomes(ImportRun(inputs, spec)))
     return _outcome_rows(quality.routes, per_spec)
 
 

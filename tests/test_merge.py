@@ -1,6 +1,8 @@
 """Merge semantics on small tables built here, including NULL and repeated keys."""
 
+import uuid
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,10 @@ from pyspark.sql import functions as F
 from reportflow.operators.compare import diff_tables, in_ranges, ranked_rows
 from reportflow.operators.merge import merge_on_completeness, merge_tables
 from reportflow.operators.sequence import SEQ, UNIT, UNIT_JOB, apply_units
+from reportflow.plans.imports import ImportRun
+from reportflow.plans.inputs import Inputs
+from reportflow.plans.outcomes import quarantine_import
+from reportflow.spec import EVENT_SCHEMA, QUALITY_SPEC, table_schema
 
 COLS = ["Name", "v"]
 
@@ -148,3 +154,32 @@ def test_rows_of_one_key_are_ranked_over_many_tasks(spark, uncoalesced):
     assert diff_tables(rows, rows.repartition(5)).isEmpty()
     changed = rows.withColumn("size", F.expr("if(Name is null and size = 7919, 7920, size)"))
     assert [(r.Name, r.status) for r in diff_tables(rows, changed).collect()] == [(None, "different")]
+
+
+# Genome names and values below are made up for these tests.
+def _small_inputs(spark):
+    cells = {c: "1" for c in QUALITY_SPEC.report_columns}
+    rows = [{**cells, "Name": "g1"}, {**cells, "Name": "g2", "Genome_Size": "many"}]
+    text = ["\t".join(QUALITY_SPEC.report_columns), *("\t".join(r.values()) for r in rows)]
+    file = "out/quality_report.tsv"
+    event = dict(delivery_id=1, id="j1", image=QUALITY_SPEC.image, image_digest="d", namespace_prefix="u_a__", outputs=[dict(file=file)], received_at=datetime(2026, 3, 1))
+    registry = [("qualcheck", "m", QUALITY_SPEC.image, {"deltatable": "auto.q"})]
+    outputs = EVENT_SCHEMA["outputs"].dataType.elementType.names
+    event["outputs"] = [{n: o.get(n) for n in outputs} for o in event["outputs"]]
+    return Inputs(
+        spark,
+        spark.createDataFrame([{n: event.get(n) for n in EVENT_SCHEMA.names}], EVENT_SCHEMA),
+        spark.createDataFrame([(file, i, t) for i, t in enumerate(text, 1)], "file string, line_no int, text string"),
+        spark.createDataFrame([], table_schema(QUALITY_SPEC)),
+        spark.createDataFrame(registry, "name string, py_module string, image string, importer_meta map<string,string>"),
+        spark.createDataFrame([], "image string, image_digest string, importer_meta map<string,string>, reason string"),
+    )
+
+
+def test_quarantine_reads_reports_once(spark, tmp_path):
+    run = ImportRun(_small_inputs(spark), workspace=str(tmp_path / "run"), scope=f"q{uuid.uuid4().hex[:8]}_")
+    assert [r["Name"] for r in quarantine_import(run).collect()] == ["g1"]
+    (held,) = spark.read.parquet(str(tmp_path / "run/quarantine")).collect()
+    assert (held["Name"], held["Genome_Size"], held["cts_job_id"]) == ("g2", "many", "j1")
+    assert sorted((v["column"], v["rule"]) for v in held["violations"]) == [("Genome_Size", "cast"), ("Genome_Size", "minimum")]
+    assert not (tmp_path / "run/source").exists()
