@@ -25,7 +25,7 @@ from reportflow.functions.text import zoned_timestamp
 from reportflow.operators.checks import validate_report_rows
 from reportflow.operators.jobs import VALID_TABLE
 from reportflow.operators.sequence import SEQ, UNIT, UNIT_JOB, MergeOutcome, apply_units
-from reportflow.plans.imports import ImportRun, import_once_per_job, merge_once_per_job
+from reportflow.plans.imports import ImportRun, import_once_per_job, merge_once_per_job, only_columns
 from reportflow.plans.inputs import Inputs
 from reportflow.runtime import materialize, small_side
 from reportflow.sources.events import latest_delivery_per_job
@@ -287,11 +287,11 @@ def _spec_outcomes(run: ImportRun) -> DataFrame:
 
 def job_outcomes(inputs: Inputs, spec_lookup) -> DataFrame:
     """For every job: importer, destination, and 'loaded' or the first reason it was not."""
-    quality = ImportRun(inputs, QUALITY_SPEC)
+    quality = ImportRun(inputs, QUALITY_SPEC, transform=only_columns(QUALITY_SPEC))
     per_spec = _spec_outcomes(quality)
     if not inputs.importers.where("name = 'taxcall'").isEmpty():
         spec = spec_lookup(inputs.importers, "taxcall")
-        per_spec = per_spec.unionByName(_spec_outcomes(ImportRun(inputs, spec)))
+        per_spec = per_spec.unionByName(_spec_outcomes(ImportRun(inputs, spec, transform=only_columns(spec))))
     return _outcome_rows(quality.routes, per_spec)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reportflow.operators.compare import diff_tables, in_ranges, ranked_rows
 from reportflow.operators.merge import merge_on_completeness, merge_tables
 from reportflow.operators.sequence import SEQ, UNIT, UNIT_JOB, apply_units
-from reportflow.plans.imports import ImportRun
+from reportflow.plans.imports import ImportRun, merge_once_per_job, only_columns
 from reportflow.plans.inputs import Inputs
 from reportflow.plans.outcomes import quarantine_import
 from reportflow.spec import EVENT_SCHEMA, QUALITY_SPEC, table_schema
@@ -183,3 +183,10 @@ def test_quarantine_reads_reports_once(spark, tmp_path):
     assert (held["Name"], held["Genome_Size"], held["cts_job_id"]) == ("g2", "many", "j1")
     assert sorted((v["column"], v["rule"]) for v in held["violations"]) == [("Genome_Size", "cast"), ("Genome_Size", "minimum")]
     assert not (tmp_path / "run/source").exists()
+
+
+def test_reports_on_imports_store_only_needed_columns(spark, tmp_path):
+    run = ImportRun(_small_inputs(spark), workspace=str(tmp_path / "run"), transform=only_columns(QUALITY_SPEC, "Completeness"))
+    rows = merge_once_per_job(run).rows
+    assert set(run.source.columns) == {"file", "line_no", "table_name", SEQ, UNIT_JOB, "Name", "cts_job_id", "Completeness"}
+    assert {(r["Name"], r["Completeness"]) for r in rows.collect()} == {("g1", 1.0), ("g2", 1.0)}
