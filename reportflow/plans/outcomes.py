@@ -153,28 +153,30 @@ def import_in_batches(run: ImportRun, period: str = "month") -> DataFrame:
     """Load jobs in shared batches of consecutive arrivals; isolate jobs that fail.
 
     Each batch (jobs whose last delivery falls in one ``period``) is parsed and
-    merged on its own, starting from the previous batch's tables. When a batch fails
+    merged on its own, starting from the previous batch's tables. Report lines are sorted
+    into batches first, so that each one reads only its own. When a batch fails
     on its data, it is split in halves by arrival and retried until each failing job
     stands alone; those jobs are recorded with the error and skipped. Other failures,
     such as a full disk or a lost executor, end the import. The final tables equal
     loading every job once in arrival order.
     """
-    jobs = run.loadable.withColumn("_batch", F.date_trunc(period, "received_at"))
+    jobs = run.loadable.withColumn("_batch", F.unix_micros(F.date_trunc(period, "received_at")))
     batches = [r[0] for r in jobs.select("_batch").distinct().orderBy("_batch").collect()]
+    lines = run.lines_by_batch(jobs)
     tables = run.target()
     failures: list[tuple[str, str]] = []
     step = 0
 
-    def attempt(units: DataFrame, tables: DataFrame) -> DataFrame:
+    def attempt(units: DataFrame, tables: DataFrame, lines: DataFrame) -> DataFrame:
         nonlocal step
         step += 1
-        src = run.source_for(units.select(F.col(UNIT_JOB).alias("id")), f"batch{step}")
+        src = run.source_for(units.select(F.col(UNIT_JOB).alias("id")), f"batch{step}", lines)
         out = run.apply(units, source=src, target=tables, label=f"batch{step}")
         return materialize(out.rows, f"{run.workspace}/batch{step}/rows")
 
-    def load(units: DataFrame, tables: DataFrame) -> DataFrame:
+    def load(units: DataFrame, tables: DataFrame, lines: DataFrame) -> DataFrame:
         try:
-            return attempt(units, tables)
+            return attempt(units, tables, lines)
         except DATA_ERRORS as exc:
             if units.count() == 1:
                 failures.append((units.first()[UNIT], str(exc)))
@@ -182,11 +184,11 @@ def import_in_batches(run: ImportRun, period: str = "month") -> DataFrame:
             place = F.percent_rank().over(Window.orderBy(SEQ, UNIT))
             half = materialize(units.withColumn("_later", place > 0.5), f"{run.workspace}/batch{step}/halves")
             first, rest = (half.where(c).drop("_later") for c in ("not _later", "_later"))
-            return load(rest, load(first, tables))
+            return load(rest, load(first, tables, lines), lines)
 
     for b in batches:
         units = run.job_units().join(jobs.where(F.col("_batch") == b).select(F.col("id").alias(UNIT)), UNIT, "left_semi")
-        tables = load(units, tables)
+        tables = load(units, tables, lines.where(F.col("_batch") == b))
     if failures:
         run.spark.createDataFrame(failures, "id string, reason string").write.parquet(f"{run.workspace}/failed_jobs")
     names = [r[0] for r in run.loadable.select("table_name").distinct().collect()]

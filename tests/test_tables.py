@@ -118,6 +118,21 @@ def test_batches_isolate_one_broken_job_and_let_other_failures_through(spark, fo
         outcomes.import_in_batches(ImportRun(Inputs.load(spark, folder), scope="broken_"), "year")
 
 
+def test_each_batch_reads_only_its_own_lines(spark, folder, monkeypatch):
+    run = ImportRun(Inputs.load(spark, folder), scope="batches_")
+    source_for, read = ImportRun.source_for, []
+
+    def reading(self, jobs, label, lines):
+        read.extend((r.file, r.line_no) for r in lines.select("file", "line_no").distinct().collect())
+        return source_for(self, jobs, label, lines)
+
+    monkeypatch.setattr(ImportRun, "source_for", reading)
+    outcomes.import_in_batches(run)
+    assert read and len(read) == len(set(read))
+    files = run.selected.join(run.loadable, "id").select("file").distinct()
+    assert len(read) == run.inputs.lines.join(files, "file").select("file", "line_no").distinct().count()
+
+
 def test_quoted_cells_of_any_length(spark):
     long = "x" * 200_000
     line = f'a\rb,"{long}""\r\n,",,"q"'
