@@ -66,11 +66,48 @@ def diff_tables(left: DataFrame, right: DataFrame, key: str = "Name", table: str
 
     NULL keys form one group per table. status is 'left_only', 'right_only' or
     'different' (row counts differ, or after sorting each side's rows by all
-    columns some pair differs). Rows are paired by their rank within the key, so
-    no row meets all others of its key, and a key with most of the rows is spread
-    over many tasks.
+    columns some pair differs). One aggregation settles all keys but those with
+    the same number of rows, two or more, on both sides; only these are ranked.
     """
-    cols = [c for c in left.columns if c not in (table,)]
+    cols = [c for c in left.columns if c != table]
+    types = {f.name: f.dataType for f in left.schema.fields}
+    workspace = new_workspace(left.sparkSession, "diff")
+    sides = left.withColumn("_left", F.lit(True)).unionByName(right.select(*left.columns).withColumn("_left", F.lit(False)))
+    sides = materialize(sides, f"{workspace}/rows")
+    # Rows without a table equal no others, and those on the left count under no key.
+    group = F.when(F.col(table).isNotNull() | ~F.col("_left"), F.col(key)).alias(key)
+    row = F.struct(*cols)
+    keys = sides.groupBy(table, group).agg(
+        F.count_if("_left").alias("left_rows"),
+        F.count_if(~F.col("_left")).alias("right_rows"),
+        F.first(F.when(F.col("_left"), row), ignorenulls=True).alias("_l"),
+        F.first(F.when(~F.col("_left"), row), ignorenulls=True).alias("_r"),
+    )
+    same = F.col(table).isNotNull()
+    for c in cols:
+        same = same & values_equal(F.col("_l")[c], F.col("_r")[c], types[c])
+    status = (
+        F.when(F.col("right_rows") == 0, "left_only")
+        .when(F.col("left_rows") == 0, "right_only")
+        .when((F.col("left_rows") != F.col("right_rows")) | F.col(table).isNull(), "different")
+        .when(F.col("left_rows") > 1, "several")
+        .when(~same, "different")
+    )
+    found = keys.select(table, key, status.alias("status"), "left_rows", "right_rows").where("status is not null")
+    found = materialize(found, f"{workspace}/keys")
+    several = small_side(found.where("status = 'several'").select(F.col(table).alias("_table"), F.col(key).alias("_key")))
+    rest = sides.join(several, (F.col(table) == F.col("_table")) & F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    ranked = _diff_by_rank(*(rest.where(side).select(*left.columns) for side in ("_left", "not _left")), key, table)
+    return found.where("status != 'several'").unionByName(ranked)
+
+
+def _diff_by_rank(left: DataFrame, right: DataFrame, key: str, table: str) -> DataFrame:
+    """``diff_tables`` for keys with several rows.
+
+    Rows are paired by their rank within the key, so no row meets all others of its key, and
+    a key with most of the rows is spread over many tasks.
+    """
+    cols = [c for c in left.columns if c != table]
     types = {f.name: f.dataType for f in left.schema.fields}
     lr = ranked_rows(left, [table, key], cols, "_r")
     rr = ranked_rows(right.select(*left.columns), [table, key], cols, "_r")

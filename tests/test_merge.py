@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from reportflow.operators import compare
 from reportflow.operators.compare import diff_tables, in_ranges, ranked_rows
 from reportflow.operators.merge import merge_on_completeness, merge_tables
 from reportflow.operators.sequence import SEQ, UNIT, UNIT_JOB, apply_units
@@ -131,6 +132,16 @@ def test_diff_tables_tolerance_and_nan(spark):
     assert got == {("b", "different"), ("c", "different"), ("l", "left_only"), ("r", "right_only")}
 
 
+def test_only_keys_with_several_rows_are_ranked(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(compare, "ranked_rows", lambda rows, *a: ranked.append({r.Name for r in rows.collect()}) or ranked_rows(rows, *a))
+    left = _frame(spark, [("t", "one", 1), ("t", "two", 1), ("t", "two", 2), ("t", None, 1), ("t", None, 2), ("t", "more", 1)])
+    right = _frame(spark, [("t", "one", 2), ("t", "two", 2), ("t", "two", 1), ("t", None, 1), ("t", None, 3), ("t", "more", 1), ("t", "more", 1)])
+    found = {tuple(r) for r in diff_tables(left, right).collect()}
+    assert found == {("t", "one", "different", 1, 1), ("t", None, "different", 2, 2), ("t", "more", "different", 1, 2)}
+    assert ranked == [{"two", None}] * 2
+
+
 @pytest.fixture
 def uncoalesced(spark):
     """Small partitions stay apart, as large ones do."""
